@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agripanel.operators.states import canonical_states as _canonical_states
-from agripanel.plans import prices
+from agripanel.plans import arrivals, national, prices, reports
 from agripanel.sources.tables import Tables
 
 
@@ -60,3 +60,63 @@ def regularize_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return prices.state_price_index(clean_target_prices(spark, folder))
+
+
+def clean_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return arrivals.clean_arrivals(t.arrival_quotes, t.state_aliases)
+
+
+def arrival_state_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return arrivals.arrival_state_shares(clean_arrivals(spark, folder))
+
+
+def rain_month_rows(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.rain_month_rows(t.report_rows, t.report_manifest)
+
+
+def rain_header_columns(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.rain_header_columns(t.report_rows, t.report_manifest)
+
+
+def build_rainfall(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.build_rainfall(t.report_rows, t.report_manifest, t.region_bridge)
+
+
+def unmapped_subdivisions(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.unmapped_subdivisions(t.report_rows, t.report_manifest, t.region_bridge)
+
+
+def build_exports(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.build_exports(t.report_rows, t.report_manifest)
+
+
+def export_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.export_file_rejects(t.report_rows, t.report_manifest)
+
+
+def build_imports(spark: SparkSession, folder: str) -> DataFrame:
+    return national.build_imports(Tables(spark, folder).import_sheet)
+
+
+def build_support_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return national.build_support_prices(Tables(spark, folder).ordered("support_schedule"))
+
+
+def build_crop_stats(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return national.build_crop_stats(t.crop_stats, t.state_aliases)
+
+
+def crop_stats_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return national.crop_stats_monthly(build_crop_stats(spark, folder))
+
+
+def below_support_share(spark: SparkSession, folder: str) -> DataFrame:
+    return national.below_support_share(clean_target_prices(spark, folder), build_support_prices(spark, folder))
