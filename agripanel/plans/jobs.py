@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from agripanel.operators.states import canonical_states as _canonical_states
 from agripanel.plans import arrivals, national, prices, reports
+from agripanel.sources import pages
 from agripanel.sources.tables import Tables
 
 
@@ -120,3 +121,19 @@ def crop_stats_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def below_support_share(spark: SparkSession, folder: str) -> DataFrame:
     return national.below_support_share(clean_target_prices(spark, folder), build_support_prices(spark, folder))
+
+
+def page_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.page_inventory(Tables(spark, folder).report_pages)
+
+
+def parse_price_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.parse_price_pages(Tables(spark, folder).report_pages)
+
+
+def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.page_rejects(Tables(spark, folder).report_pages)
+
+
+def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.missing_pages(Tables(spark, folder).report_pages)
