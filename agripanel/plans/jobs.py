@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agripanel.operators.states import canonical_states as _canonical_states
-from agripanel.plans import arrivals, national, prices, reports
+from agripanel.operators import collinearity
+from agripanel.operators.grid import densify
+from agripanel.plans import arrivals, features, national, panel, prices, reports
 from agripanel.sources import pages
 from agripanel.sources.tables import Tables
 
@@ -137,3 +139,144 @@ def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pages.missing_pages(Tables(spark, folder).report_pages)
+
+
+def market_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, markets, months, expected rows, completeness and leftover nulls of each cleaned crop table."""
+    t = Tables(spark, folder)
+    soy = prices.clean_target_prices(t.price_quotes, t.state_aliases)
+    peers = prices.clean_peer_prices(t.price_quotes, t.state_aliases)
+    arr = arrivals.clean_arrivals(t.arrival_quotes, t.state_aliases)
+    named = [("soybean", soy)] + [(c, peers.where(F.col("commodity") == c)) for c in prices.PEER_COMMODITIES] \
+        + [("arrivals", arr)]
+    parts = []
+    for name, df in named:
+        measures = [c for c in df.columns if c not in ("market", "month", "state", "commodity")]
+        nulls = sum((F.col(c).isNull().cast("long") for c in measures), F.lit(0).cast("long"))
+        keyed = df.groupBy("market", "month").agg(F.count(F.lit(1)).alias("_k"), F.sum(nulls).alias("_nulls"))
+        parts.append(keyed.agg(
+            F.lit(name).alias("name"), F.sum("_k").alias("n_rows"),
+            F.count_distinct("market").alias("n_markets"), F.count_distinct("month").alias("n_months"),
+            F.max("_k").alias("_maxk"), F.sum("_nulls").alias("null_cells")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    expected = F.col("n_markets") * F.col("n_months")
+    return out.select("name", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "n_markets",
+                      "n_months", expected.alias("expected"),
+                      ((F.coalesce("n_rows", F.lit(0)) == expected) & (F.coalesce("_maxk", F.lit(1)) <= 1))
+                      .alias("complete"),
+                      F.coalesce("null_cells", F.lit(0)).cast("bigint").alias("null_cells"))
+
+
+def market_month_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every market with any kept price or arrival row x every month, flagging which sources have data."""
+    t = Tables(spark, folder)
+    q = prices.kept_quotes(t.price_quotes, t.state_aliases).select("market", "month", F.col("commodity").alias("src"))
+    a = arrivals.kept_arrivals(t.arrival_quotes, t.state_aliases).select("market", "month",
+                                                                          F.lit("arrivals").alias("src"))
+    tags = q.unionByName(a).groupBy("market", "month").agg(
+        *[F.max((F.col("src") == s).cast("int")).alias(f"has_{s}") for s in
+          ["soybean", "groundnut", "mustard", "arrivals"]])
+    flags = [f"has_{s}" for s in ["soybean", "groundnut", "mustard", "arrivals"]]
+    grid = densify(tags, ["market"], flags)
+    return grid.select("market", "month", *[F.coalesce(F.col(c) == 1, F.lit(False)).alias(c) for c in flags])
+
+
+def build_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return panel.build_panel(spark, folder)
+
+
+def validate_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return panel.validate_panel(spark, folder)
+
+
+def write_panel_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return panel.write_panel_by_state(spark, folder)
+
+
+def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.calendar_features(build_panel(spark, folder)).select("market", "month", *features.CALENDAR_COLUMNS)
+
+
+def panel_lags(spark: SparkSession, folder: str) -> DataFrame:
+    return features.add_lags(build_panel(spark, folder)).select("market", "month", *features.lag_names())
+
+
+def price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return features.price_changes(build_panel(spark, folder)).select("market", "month", "change_mom", "change_yoy")
+
+
+def feature_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """Panel plus calendar, lag and change features with gaps filled, as a written stage table."""
+    return panel.stage_table(spark, folder, "features",
+                             lambda: features.feature_frame(build_panel(spark, folder)))
+
+
+def fill_forward_backward(spark: SparkSession, folder: str) -> DataFrame:
+    f = feature_frame(spark, folder)
+    return f.select("market", "month", "price", "change_mom", "change_yoy", "arrivals", "rain_actual",
+                    "price_lag1", "price_lag12")
+
+
+def modelling_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The gap-filled, imputed feature rows every model job starts from, as a written stage table."""
+    def build():
+        f = feature_frame(spark, folder)
+        return features.impute_key_mean(f, features.numeric_columns(f))
+    return panel.stage_table(spark, folder, "modelling-rows", build)
+
+
+def impute_market_mean(spark: SparkSession, folder: str) -> DataFrame:
+    return features.imputation_report(feature_frame(spark, folder), modelling_rows(spark, folder))
+
+
+def derived_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    return features.derived_ratios(build_panel(spark, folder)).select(
+        "market", "month", "import_export_ratio", "rain_x_yield", "arrivals_x_exports", "log_price")
+
+
+def state_dummies(spark: SparkSession, folder: str) -> DataFrame:
+    return features.state_dummies(build_panel(spark, folder))
+
+
+def vif_scores(spark: SparkSession, folder: str) -> DataFrame:
+    rows = modelling_rows(spark, folder)
+    return collinearity.vif_scores(rows, features.feature_names(rows))
+
+
+def vif_prune(spark: SparkSession, folder: str) -> DataFrame:
+    rows = modelling_rows(spark, folder)
+    return collinearity.vif_prune(rows, features.feature_names(rows))
+
+
+def top_vif_features(spark: SparkSession, folder: str) -> DataFrame:
+    return collinearity.top_vif(vif_scores(spark, folder))
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    rows = modelling_rows(spark, folder)
+    return features.standardize(rows, features.feature_names(rows))
+
+
+def standardize_by_market(spark: SparkSession, folder: str) -> DataFrame:
+    rows = modelling_rows(spark, folder)
+    return features.standardize_by_key(rows, ["price"] + features.feature_names(rows))
+
+
+def minmax_by_market(spark: SparkSession, folder: str) -> DataFrame:
+    rows = modelling_rows(spark, folder)
+    return features.minmax_by_key(rows, features.feature_names(rows))
+
+
+def time_split(spark: SparkSession, folder: str) -> DataFrame:
+    return features.time_split(modelling_rows(spark, folder))
+
+
+def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:
+    return features.expanding_folds(modelling_rows(spark, folder))
+
+
+def future_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return features.future_frame(modelling_rows(spark, folder)).select(
+        "market", "future_month", "source_month", "price_lag1", "rain_actual")
