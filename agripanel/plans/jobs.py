@@ -6,13 +6,16 @@ datasets, so a scheduler or notebook can run any job by name.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agripanel.operators.states import canonical_states as _canonical_states
-from agripanel.operators import collinearity
+from agripanel.operators import collinearity, forest
 from agripanel.operators.grid import densify
-from agripanel.plans import arrivals, features, national, panel, prices, reports
+from agripanel.operators.states import canonical_states as _canonical_states
+from agripanel.plans import arrivals, features, forecasting, national, panel, prices, reports
+from agripanel.session import run_folder
 from agripanel.sources import pages
 from agripanel.sources.tables import Tables
 
@@ -280,3 +283,217 @@ def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:
 def future_frame(spark: SparkSession, folder: str) -> DataFrame:
     return features.future_frame(modelling_rows(spark, folder)).select(
         "market", "future_month", "source_month", "price_lag1", "rain_actual")
+
+
+# Feature selection and model jobs ---------------------------------------------------------
+
+SELECTION_CUTOFF = dt.date(2023, 1, 1)
+_MEMO: dict = {}
+
+
+def _memo(spark: SparkSession, folder: str, name: str, build):
+    key = (spark.sparkContext.applicationId, folder, name)
+    if key not in _MEMO:
+        _MEMO[key] = build()
+    return _MEMO[key]
+
+
+def pruned_features(spark: SparkSession, folder: str) -> list[str]:
+    """Candidate features left after VIF pruning (threshold 5, at most 15 drops)."""
+    def build():
+        rows = modelling_rows(spark, folder)
+        names = features.feature_names(rows)
+        g = collinearity.gram_matrix(rows, names)
+        return [f for f, dropped, _, _ in collinearity.prune_order(g, names) if not dropped]
+    return _memo(spark, folder, "pruned", build)
+
+
+def _importances(spark: SparkSession, folder: str) -> DataFrame:
+    def build():
+        rows = features.derived_ratios(modelling_rows(spark, folder))
+        train = rows.where(F.col("month") < F.lit(SELECTION_CUTOFF))
+        return forest.forest_importance(train, pruned_features(spark, folder), "log_price").cache()
+    return _memo(spark, folder, "importances", build)
+
+
+def selected_features(spark: SparkSession, folder: str) -> list[str]:
+    """The forest-selected features every model job uses, in name order."""
+    return _memo(spark, folder, "selected", lambda: [
+        r["feature"] for r in forest.select_features(_importances(spark, folder)).collect()])
+
+
+def forest_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Impurity importance of each VIF-pruned feature in one forest on training rows, log target."""
+    return _importances(spark, folder)
+
+
+def select_features(spark: SparkSession, folder: str) -> DataFrame:
+    return forest.select_features(_importances(spark, folder))
+
+
+def forest_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Refit the forest on the selected scaled features; holdout RMSE and MAPE in log-price space."""
+    rows = features.derived_ratios(modelling_rows(spark, folder))
+    sel = selected_features(spark, folder)
+    scaled = forecasting.scale_wide(rows, sel, SELECTION_CUTOFF)
+    train = scaled.where(F.col("month") < F.lit(SELECTION_CUTOFF))
+    test = scaled.where(F.col("month") >= F.lit(SELECTION_CUTOFF))
+    return forest.forest_holdout(train, test, sel, "log_price")
+
+
+def engineer_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The full feature job: writes full, pruned, selected and scaled tables; returns the scaled one.
+
+    The scaled table has market, month, price and ``<feature>_scaled`` for every
+    selected feature in name order, z-scored with the training rows' statistics.
+    """
+    rows = modelling_rows(spark, folder)
+    pruned = pruned_features(spark, folder)
+    sel = selected_features(spark, folder)
+    scaled = forecasting.scale_wide(rows, sel, SELECTION_CUTOFF).select(
+        "market", "month", "price", *[F.col(c).alias(f"{c}_scaled") for c in sel])
+    root = run_folder(spark, "features")
+    if root is not None:
+        feature_frame(spark, folder).write.mode("overwrite").parquet(f"{root}/full")
+        rows.select("market", "month", "price", *pruned).write.mode("overwrite").parquet(f"{root}/pruned")
+        rows.select("market", "month", "price", *sel).write.mode("overwrite").parquet(f"{root}/selected")
+        scaled.write.mode("overwrite").parquet(f"{root}/scaled")
+        return spark.read.parquet(f"{root}/scaled")
+    return scaled
+
+
+def attach_model_params(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return forecasting.attach_model_params(clean_target_prices(spark, folder), t.model_settings)
+
+
+def _eligible_rows(spark: SparkSession, folder: str, cutoff: dt.date = forecasting.HOLDOUT_CUTOFF) -> DataFrame:
+    rows = modelling_rows(spark, folder)
+    ok = features.time_split(rows, cutoff).where("eligible").select("market")
+    return rows.join(ok, ["market"], "left_semi")
+
+
+def forecast_arima_010(spark: SparkSession, folder: str) -> DataFrame:
+    rows = modelling_rows(spark, folder)
+    return forecasting.random_walk_holdout(rows, features.time_split(rows))
+
+
+def forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasting.forecast_metrics(forecast_arima_010(spark, folder))
+
+
+def blend_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Blend with stand-in members (price lags 1, 12, 3 and 6) on the test months."""
+    rows = modelling_rows(spark, folder).where(F.col("month") >= F.lit(forecasting.HOLDOUT_CUTOFF))
+    members = rows.select("market", "month", F.col("price_lag1").alias("arimax"),
+                          F.col("price_lag12").alias("boosted"), F.col("price_lag3").alias("mlp"),
+                          F.col("price_lag6").alias("huber"))
+    return forecasting.blend(members, attach_model_params(spark, folder)).select("market", "month", "ensemble")
+
+
+def _test_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    return standardize_features(spark, folder).where(F.col("month") >= F.lit(forecasting.HOLDOUT_CUTOFF))
+
+
+def apply_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasting.apply_scenarios_long(_test_scaled(spark, folder), forecasting.scenario_table(spark))
+
+
+def override_scenario(spark: SparkSession, folder: str, scenario: str = "rain_up",
+                      overrides: dict | None = None) -> DataFrame:
+    overrides = {"rain_actual": 10, "exports": 0} if overrides is None else overrides
+    table = forecasting.scenario_table(spark, [scenario], overrides)
+    return forecasting.apply_scenarios_long(_test_scaled(spark, folder), table)
+
+
+def random_walk_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasting.random_walk_backtest(modelling_rows(spark, folder))
+
+
+def _holdout_predictions(spark: SparkSession, folder: str, scenarios, options: dict,
+                         future: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    rows = _eligible_rows(spark, folder)
+    sel = selected_features(spark, folder)
+    mf = forecasting.model_frame(rows, sel, forecasting.HOLDOUT_CUTOFF)
+    fut = None
+    if future:
+        fut = features.future_frame(mf).withColumnRenamed("future_month", "month").drop("source_month")
+    frame = forecasting.holdout_frame(mf, sel, forecasting.HOLDOUT_CUTOFF, scenarios, fut)
+    params = forecasting.attach_model_params(rows, Tables(spark, folder).model_settings)
+    preds = forecasting.run_models(frame, params, options)
+    actuals = rows.where(F.col("month") >= F.lit(forecasting.HOLDOUT_CUTOFF)).select(
+        "market", "month", F.col("price").alias("actual"))
+    return preds, params, actuals
+
+
+def _single_model(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    preds, _, actuals = _holdout_predictions(spark, folder, [("baseline", {})], {"models": [model]})
+    p = preds.where(F.col("model") == model).select("market", "month", "prediction")
+    j = actuals.join(p, ["market", "month"], "inner")
+    return j.select("market", "month", "actual", "prediction", (F.col("prediction") - F.col("actual")).alias("error"))
+
+
+def forecast_arimax(spark: SparkSession, folder: str) -> DataFrame:
+    return _single_model(spark, folder, "arimax")
+
+
+def forecast_boosted(spark: SparkSession, folder: str) -> DataFrame:
+    return _single_model(spark, folder, "boosted")
+
+
+def forecast_mlp(spark: SparkSession, folder: str) -> DataFrame:
+    return _single_model(spark, folder, "mlp")
+
+
+def forecast_huber(spark: SparkSession, folder: str) -> DataFrame:
+    return _single_model(spark, folder, "huber")
+
+
+def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout metrics per market for each model and the blended ensemble (2024 scored)."""
+    preds, params, actuals = _holdout_predictions(spark, folder, [("baseline", {})], {"mlp_tol": 1e-5})
+    wide = forecasting.blend(forecasting.widen(preds), params)
+    m = forecasting.evaluate_models(wide, actuals)
+    return m.select("market", "model", "n", "rmse", "mae", "mape", "r2")
+
+
+def scenario_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit once per market; metrics per model and scenario against the same 2024 actuals."""
+    preds, params, actuals = _holdout_predictions(spark, folder, forecasting.scenario_table(spark), {})
+    wide = forecasting.blend(forecasting.widen(preds), params)
+    m = forecasting.evaluate_models(wide, actuals, by=("market", "scenario"))
+    return m.select("market", "model", "scenario", "n", "rmse", "mae", "mape", "r2")
+
+
+def forecast_ahead(spark: SparkSession, folder: str, scenario: str = "baseline",
+                   overrides: dict | None = None) -> DataFrame:
+    """Twelve-month-ahead ensemble forecast per market under a scenario, with its holdout metrics."""
+    table = forecasting.scenario_table(spark, [scenario], overrides)
+    preds, params, actuals = _holdout_predictions(spark, folder, table, {}, future=True)
+    wide = forecasting.blend(forecasting.widen(preds), params)
+    hold, _, act = _holdout_predictions(spark, folder, [("baseline", {})], {})
+    hw = forecasting.blend(forecasting.widen(hold), params)
+    hm = forecasting.forecast_metrics(hw.join(act, ["market", "month"]).withColumnRenamed("ensemble", "prediction"))
+    return wide.select("market", "scenario", "month", F.col("ensemble").alias("prediction"),
+                       *[F.col(m).alias(f"{m}_prediction") for m in forecasting.MODELS]).join(
+        hm.select("market", F.col("rmse").alias("holdout_rmse"), F.col("mape").alias("holdout_mape"),
+                  F.col("r2").alias("holdout_r2")), ["market"], "left")
+
+
+def backtest(spark: SparkSession, folder: str, min_train: int = 48, horizon: int = 1) -> DataFrame:
+    """Walk-forward backtest: refit at every origin, blend, and pool ensemble metrics per market."""
+    rows = modelling_rows(spark, folder)
+    sel = selected_features(spark, folder)
+    mf = forecasting.model_frame(rows, sel, forecasting.HOLDOUT_CUTOFF)
+    folds = features.expanding_folds(rows, min_train, horizon)
+    j = folds.join(mf, ["market", "month"], "inner")
+    frame = j.select("market", "fold", F.when(F.col("role") == "train", "train").otherwise("score").alias("role"),
+                     F.lit("baseline").alias("scenario"), "month", "price", "x", "exog")
+    params = forecasting.attach_model_params(rows, Tables(spark, folder).model_settings)
+    preds = forecasting.run_models(frame, params, {"minmax_x": True, "arima_exog": False})
+    wide = forecasting.blend(forecasting.widen(preds), params)
+    actuals = rows.select("market", "month", F.col("price").alias("actual"))
+    e = wide.join(actuals, ["market", "month"]).withColumnRenamed("ensemble", "prediction")
+    m = forecasting.forecast_metrics(e)
+    n = folds.groupBy("market").agg(F.count_distinct("fold").alias("n_folds"))
+    return n.join(m, ["market"], "inner").select("market", "n_folds", "rmse", "mae", "mape", "r2")

@@ -113,7 +113,15 @@ def _span_months():
     return out
 
 
-_PANEL_RUNS: dict[tuple[str, str], str] = {}
+# Written stage tables of this process: (application id, folder and stage) -> path or cached frame.
+_PANEL_RUNS: dict[tuple[str, str], object] = {}
+
+
+def _reuse(spark: SparkSession, key):
+    v = _PANEL_RUNS.get(key)
+    if v is None:
+        return None
+    return spark.read.parquet(v) if isinstance(v, str) else v
 
 
 def build_panel(spark: SparkSession, folder: str, write_sources: bool = True) -> DataFrame:
@@ -125,23 +133,27 @@ def build_panel(spark: SparkSession, folder: str, write_sources: bool = True) ->
     then re-read from its written table.
     """
     key = (spark.sparkContext.applicationId, folder)
-    if key in _PANEL_RUNS:
-        return spark.read.parquet(_PANEL_RUNS[key])
+    done = _reuse(spark, key)
+    if done is not None:
+        return done
     t = Tables(spark, folder)
     src = clean_sources(t)
     root = run_folder(spark, "panel")
-    if write_sources:
+    if write_sources and root is not None:
         for name, df in src.items():
             df.write.mode("overwrite").parquet(f"{root}/sources/{name}")
         src = {name: spark.read.parquet(f"{root}/sources/{name}") for name in src}
     panel = assemble_panel(src)
-    panel.write.mode("overwrite").parquet(f"{root}/panel")
-    written = spark.read.parquet(f"{root}/panel")
+    if root is not None:
+        panel.write.mode("overwrite").parquet(f"{root}/panel")
+        written = spark.read.parquet(f"{root}/panel")
+    else:
+        written = panel.cache()
     checks = {r["check_name"]: r for r in panel_checks(written).collect()}
     for name in ("required_columns", "unique_key", "complete_grid"):
         if not checks[name]["passed"]:
             raise PanelCheckError(f"panel check {name} failed: {checks[name]['n_bad']} bad")
-    _PANEL_RUNS[key] = f"{root}/panel"
+    _PANEL_RUNS[key] = f"{root}/panel" if root is not None else written
     return written
 
 
@@ -153,11 +165,16 @@ def stage_table(spark: SparkSession, folder: str, name: str, build) -> DataFrame
     jobs of the same application read the stage instead of recomputing it.
     """
     key = (spark.sparkContext.applicationId, f"{folder}#{name}")
-    if key not in _PANEL_RUNS:
-        path = run_folder(spark, name)
+    done = _reuse(spark, key)
+    if done is not None:
+        return done
+    path = run_folder(spark, name)
+    if path is None:
+        _PANEL_RUNS[key] = build().cache()
+    else:
         build().write.mode("overwrite").parquet(path)
         _PANEL_RUNS[key] = path
-    return spark.read.parquet(_PANEL_RUNS[key])
+    return _reuse(spark, key)
 
 
 def validate_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +186,9 @@ def validate_panel(spark: SparkSession, folder: str) -> DataFrame:
 def write_panel_by_state(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the panel as one dataset per state and report what each holds, read back from disk."""
     panel = build_panel(spark, folder)
-    out = out or f"{run_folder(spark, 'panel-by-state')}"
+    out = out or run_folder(spark, "panel-by-state")
+    if out is None:
+        raise RuntimeError("no output folder: pass out= or set spark.checkpoint.dir to a shared folder")
     panel.repartition("state").write.mode("overwrite").partitionBy("state").parquet(out)
     back = spark.read.parquet(out)
     return back.groupBy("state").agg(F.count(F.lit(1)).alias("n_rows"),

@@ -32,29 +32,31 @@ def build_session(master: str = "local[*]", app: str = "agripanel", shuffle_part
     return b.getOrCreate()
 
 
-def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs write stage tables under it.
+def work_dir(spark: SparkSession) -> str | None:
+    """The shared folder named by ``spark.checkpoint.dir``, where jobs write stage tables.
 
-    The folder must be set by the cluster (or by a test); a job never invents a
-    machine-local one.
+    The folder is set by the cluster (or by a test); a job never invents a
+    machine-local one.  None when the session names no such folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return d.rstrip("/")
+    return d.rstrip("/") if d else None
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job inside the shared work folder."""
-    return f"{work_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+def run_folder(spark: SparkSession, job: str) -> str | None:
+    """A fresh folder for one run of a job inside the shared work folder (None without one)."""
+    root = work_dir(spark)
+    return f"{root}/{job}-{uuid.uuid4().hex[:12]}" if root else None
 
 
 def materialize(df, spark: SparkSession, job: str):
     """Write ``df`` to the shared work folder and read it back, cutting its lineage.
 
     A lost executor then recomputes from the written table instead of replaying
-    the whole plan.
+    the whole plan.  Without a work folder the result is cached instead, which
+    still hands later plans a short leaf in place of the whole derivation.
     """
     path = run_folder(spark, job)
+    if path is None:
+        return df.cache()
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
