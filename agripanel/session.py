@@ -25,6 +25,7 @@ def build_session(master: str = "local[*]", app: str = "agripanel", shuffle_part
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     conf["spark.driver.memory"] = "8g"
     conf.update(extra or {})
     for k, v in conf.items():
