@@ -67,6 +67,11 @@ def month_from_name_year(name: Column | str, year: Column | str) -> Column:
     return safe_month(year_from_text(year), month_number(name))
 
 
+def month_from_parts(month_no: Column, year_no: Column) -> Column:
+    """First day of the month from already parsed numbers (either may be null)."""
+    return safe_month(year_no, month_no)
+
+
 def month_from_file(path: Column | str) -> Column:
     """Month from a file name of the form <word>_<year>_<two-digit month>_<rest>."""
     pattern = "(?:^|/)([A-Za-z]+)_([0-9]{4})_([0-9]{2})_[^/]*$"

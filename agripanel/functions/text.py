@@ -18,6 +18,10 @@ WHITE_SPACE = "[\\s\\u0085\\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u2
 # Texts that stand for a missing number in the scraped tables (compared in lower case).
 PLACEHOLDERS = ["na", "-"]
 
+# The same characters as a plain set, for the linear-time btrim.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
+
 # A plain decimal number once thousands commas are removed.
 DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
@@ -28,7 +32,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_unicode(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space (no-break spaces included)."""
-    return F.regexp_replace(_col(c), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def clean_label(c: Column | str) -> Column:
@@ -57,7 +61,11 @@ def number_class(c: Column | str) -> Column:
 
 def parse_number(c: Column | str) -> Column:
     """Parse a scraped number cell as double; anything but a clean number gives null."""
-    stripped = number_text(c)
+    return number_from_text(number_text(c))
+
+
+def number_from_text(stripped: Column) -> Column:
+    """Double from an already trimmed, comma-free cell text; null unless it is a clean number."""
     return F.when(stripped.rlike(DECIMAL_PATTERN), stripped.try_cast("double"))
 
 

@@ -21,20 +21,23 @@ from agripanel.functions.periods import SPAN_END, SPAN_START, month_sequence
 
 def densify(cells: DataFrame, keys: list[str], value_cols: list[str], month_col: str = "month",
             start: dt.date = SPAN_START, end: dt.date = SPAN_END, observed_col: str | None = None,
-            key_frame: DataFrame | None = None) -> DataFrame:
+            key_frame: DataFrame | None = None, carry: list[str] | None = None) -> DataFrame:
     """One row per key and month of [start, end]; cells outside the span are dropped.
 
     ``cells`` must have at most one row per key and month.  Keys come from
     ``key_frame`` when given (it may list keys without cells), else from ``cells``.
     Missing cells get null values; ``observed_col`` flags months that had a cell.
+    ``carry`` columns are constant per key and are copied to every month.
     """
+    carry = carry or []
     packed = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(
-        F.col(month_col), F.struct(*[F.col(c) for c in value_cols])))).alias("_cells"))
+        F.col(month_col), F.struct(*[F.col(c) for c in value_cols])))).alias("_cells"),
+        *[F.first(c, ignorenulls=True).alias(c) for c in carry])
     if key_frame is not None:
         packed = key_frame.select(*keys).distinct().join(packed, keys, "left")
-    grid = packed.select(*keys, F.explode(month_sequence(start, end)).alias(month_col), "_cells")
+    grid = packed.select(*keys, *carry, F.explode(month_sequence(start, end)).alias(month_col), "_cells")
     cell = F.try_element_at(F.col("_cells"), F.col(month_col))
-    out = [*keys, month_col] + [cell[c].alias(c) for c in value_cols]
+    out = [*keys, *carry, month_col] + [cell[c].alias(c) for c in value_cols]
     if observed_col:
         out.append(F.coalesce(F.array_contains(F.map_keys("_cells"), F.col(month_col)), F.lit(False))
                    .alias(observed_col))

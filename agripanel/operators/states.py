@@ -8,7 +8,7 @@ is broadcast; the rows being mapped never move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agripanel.functions.text import clean_label
@@ -61,6 +61,18 @@ def canonical_states(state_columns: list[DataFrame], aliases: DataFrame) -> Data
     )
 
 
+def with_key_mode(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the most frequent non-null ``value`` of each key (ties: the smallest).
+
+    Computed with windows over the key, so rows already partitioned by (a prefix
+    of) the key are neither re-scanned nor re-shuffled.
+    """
+    n = F.count(F.col(value)).over(Window.partitionBy(*keys, value))
+    ranked = df.withColumn("_mode_n", n)
+    order = F.when(F.col(value).isNotNull(), F.struct((-F.col("_mode_n")).alias("n"), F.col(value).alias("v")))
+    return ranked.withColumn(out, F.min_by(F.col(value), order).over(Window.partitionBy(*keys))).drop("_mode_n")
+
+
 def mode_per_key(df: DataFrame, keys: list[str], value: str, out: str | None = None) -> DataFrame:
     """Most frequent non-null ``value`` per key (ties: the smallest)."""
     out = out or value

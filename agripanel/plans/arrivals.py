@@ -19,7 +19,8 @@ from agripanel.functions.numeric import round_decimal_half_even
 from agripanel.functions.periods import SPAN_END, SPAN_START, in_span, month_from_file
 from agripanel.functions.text import parse_decimal, trim_unicode
 from agripanel.operators.grid import densify
-from agripanel.operators.states import canonicalize, mode_per_key
+from agripanel.operators.states import canonicalize, with_key_mode
+from agripanel.session import materialize
 from agripanel.plans.sql_text import CANON_CTE, SPAN_CTE, canonical, canonical_joins, clean_label
 from agripanel.plans.sql_text import file_month as _sql_file_month
 from agripanel.plans.sql_text import num as _sql_num
@@ -55,9 +56,13 @@ def clean_arrivals(raw: DataFrame, aliases: DataFrame, states: list[str] | None
     kept = kept_arrivals(raw, aliases, start, end)
     if states is not None:
         kept = kept.where(F.col("state").isin(states))
-    cells = kept.groupBy("market", "month").agg(*[F.avg(c).alias(c) for c in ARRIVAL_COLUMNS])
-    grid = densify(cells, ["market"], ARRIVAL_COLUMNS, start=start, end=end)
-    grid = grid.join(mode_per_key(kept, ["market"], "state"), ["market"], "left")
+    voted = with_key_mode(kept, ["market"], "state", "_modal_state")
+    cells = voted.groupBy("market", "month").agg(*[F.avg(c).alias(c) for c in ARRIVAL_COLUMNS],
+                                                 F.first("_modal_state", ignorenulls=True).alias("_modal_state"))
+    grid = densify(cells, ["market"], ARRIVAL_COLUMNS, start=start, end=end, carry=["_modal_state"])
+    grid = grid.withColumnRenamed("_modal_state", "state")
+    # The grid feeds both the month totals and the shares; write it once.
+    grid = materialize(grid, raw.sparkSession, "arrival-grid")
     # Cell means keep 6 decimals, leaving the percentage divisions 15 or more digits of scale.
     grid = grid.select("market", "state", "month",
                        *[F.coalesce(F.col(c), F.lit(0)).cast("decimal(18,6)").alias(c) for c in ARRIVAL_COLUMNS])

@@ -230,3 +230,111 @@ def future_frame(rows: DataFrame, horizon: int = 12, keep: int = 12, key: str =
     last = rows.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= keep).drop("_k")
     return last.withColumnRenamed(MONTH, "source_month").withColumn(
         "future_month", F.add_months("source_month", horizon))
+
+
+# Reference SQL (DuckDB) for the feature jobs, used by the tests.  Each statement
+# starts from the panel's reference SQL and restates one feature step.
+
+def _reference_sql() -> dict[str, str]:
+    from agripanel.plans.panel import BUILD_PANEL_SQL, PANEL_COLUMNS
+
+    measures = [c for c in PANEL_COLUMNS if c not in ("market", "state", "month")]
+    lags = lag_names()
+    numeric = measures + CALENDAR_COLUMNS + lags
+    lag_sql = ",\n  ".join(
+        f"CASE WHEN lag(month, {n}) OVER w = CAST(month - INTERVAL {n} MONTH AS DATE) THEN lag({c}, {n}) OVER w END"
+        f" AS {c}_lag{n}" for c in LAG_COLUMNS for n in LAGS)
+    fill_sql = ",\n  ".join(
+        f"coalesce(last_value({c} IGNORE NULLS) OVER (PARTITION BY market ORDER BY month ROWS BETWEEN UNBOUNDED "
+        f"PRECEDING AND CURRENT ROW), last_value({c} IGNORE NULLS) OVER (PARTITION BY market ORDER BY month DESC "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS {c}" for c in numeric)
+    impute_sql = ",\n  ".join(f"coalesce({c}, avg({c}) OVER (PARTITION BY market)) AS {c}" for c in numeric)
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in numeric)
+    base = f"""WITH panel AS ({BUILD_PANEL_SQL}),
+cal AS (SELECT *, CAST(year(month) AS INT) AS year, CAST(month(month) AS INT) AS month_num,
+          sin(2 * pi() * month(month) / 12.0) AS month_sin, cos(2 * pi() * month(month) / 12.0) AS month_cos,
+          CASE WHEN month(month) IN (7, 8, 9) THEN 1 ELSE 0 END AS peak_season,
+          CASE WHEN month(month) IN (10, 11) THEN 1 ELSE 0 END AS harvest_season
+        FROM panel),
+lagged AS (SELECT *, {lag_sql} FROM cal WINDOW w AS (PARTITION BY market ORDER BY month)),
+ff AS (SELECT *, last_value(price IGNORE NULLS) OVER (PARTITION BY market ORDER BY month
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _filled FROM lagged),
+chg AS (SELECT * REPLACE (
+          CASE WHEN lag(_filled, 1) OVER w <> 0 THEN 100 * (_filled / lag(_filled, 1) OVER w - 1) END AS change_mom,
+          CASE WHEN lag(_filled, 12) OVER w <> 0 THEN 100 * (_filled / lag(_filled, 12) OVER w - 1) END AS change_yoy)
+        FROM ff WINDOW w AS (PARTITION BY market ORDER BY month)),
+filled AS (SELECT market, state, month, {fill_sql} FROM chg),
+imputed AS (SELECT market, state, month, {impute_sql} FROM filled),
+kept AS (SELECT * FROM imputed WHERE {not_null})"""
+    features = [c for c in numeric if c != "price"]
+    feats_long = " UNION ALL ".join(
+        f"SELECT market, month, '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM kept" for f in features)
+    return {
+        "calendar_features": base + "\nSELECT market, month, " + ", ".join(CALENDAR_COLUMNS) + " FROM cal",
+        "panel_lags": base + "\nSELECT market, month, " + ", ".join(lags) + " FROM lagged",
+        "price_changes": base + "\nSELECT market, month, change_mom, change_yoy FROM chg",
+        "derived_ratios": base + """
+SELECT market, month, imports / (exports + 0.000001) AS import_export_ratio, rain_departure * crop_yield AS rain_x_yield,
+  arrivals * exports AS arrivals_x_exports, ln(1 + price) AS log_price FROM panel""",
+        "state_dummies": base + """,
+st AS (SELECT state AS dummy_state FROM (SELECT DISTINCT state FROM panel WHERE state IS NOT NULL)
+       QUALIFY row_number() OVER (ORDER BY state) > 1)
+SELECT market, month, state, dummy_state, CAST(coalesce(state = dummy_state, false) AS INT) AS is_state
+FROM panel CROSS JOIN st""",
+        "fill_forward_backward": base + """
+SELECT market, month, price, change_mom, change_yoy, arrivals, rain_actual, price_lag1, price_lag12 FROM filled""",
+        "impute_market_mean": base + """
+SELECT m.market, count(k.market) AS n_rows, count(k.market) = 0 AS dropped
+FROM (SELECT DISTINCT market FROM filled) m LEFT JOIN kept k USING (market) GROUP BY ALL""",
+        "time_split": base + """
+SELECT market, count(*) FILTER (WHERE month < DATE '2024-01-01') AS n_train,
+  count(*) FILTER (WHERE month >= DATE '2024-01-01') AS n_test,
+  count(*) FILTER (WHERE month < DATE '2024-01-01') >= 10 AND count(*) FILTER (WHERE month >= DATE '2024-01-01') >= 1
+    AS eligible
+FROM kept GROUP BY ALL""",
+        "expanding_folds": base + """,
+num AS (SELECT market, month, row_number() OVER (PARTITION BY market ORDER BY month) AS r,
+          count(*) OVER (PARTITION BY market) AS n FROM kept),
+folds AS (SELECT market, n, unnest(range(48, n)) AS fold FROM (SELECT DISTINCT market, n FROM num) WHERE n > 48)
+SELECT f.market, CAST(f.fold AS INT) AS fold, num.month, CASE WHEN num.r <= f.fold THEN 'train' ELSE 'test' END AS role
+FROM folds f JOIN num ON num.market = f.market AND num.r <= f.fold + 1""",
+        "future_frame": base + """
+SELECT market, CAST(month + INTERVAL 12 MONTH AS DATE) AS future_month, month AS source_month, price_lag1, rain_actual
+FROM kept QUALIFY row_number() OVER (PARTITION BY market ORDER BY month DESC) <= 12""",
+        "standardize_features": base + f""",
+long AS ({feats_long}),
+st AS (SELECT feature, avg(value) FILTER (WHERE month < DATE '2023-01-01') AS m,
+         stddev_pop(value) FILTER (WHERE month < DATE '2023-01-01') AS s FROM long GROUP BY ALL)
+SELECT market, month, feature, (value - m) / CASE WHEN s = 0 THEN 1 ELSE s END AS value_scaled
+FROM long JOIN st USING (feature)""",
+        "minmax_by_market": base + f""",
+long AS ({feats_long}),
+st AS (SELECT market, feature, min(value) AS lo, max(value) AS hi FROM long GROUP BY ALL)
+SELECT market, month, feature, CASE WHEN hi = lo THEN 0 ELSE (value - lo) / (hi - lo) END AS value_scaled
+FROM long JOIN st USING (market, feature)""",
+        "standardize_by_market": base + f""",
+long AS (SELECT market, month, 'price' AS feature, price AS value FROM kept UNION ALL {feats_long}),
+st AS (SELECT market, feature, avg(value) FILTER (WHERE month < DATE '2024-01-01') AS m,
+         stddev_pop(value) FILTER (WHERE month < DATE '2024-01-01') AS s FROM long GROUP BY ALL)
+SELECT market, month, feature, (value - m) / CASE WHEN s = 0 THEN 1 ELSE s END AS value_scaled, m AS train_mean,
+  CASE WHEN s = 0 THEN 1 ELSE s END AS train_sd
+FROM long JOIN st USING (market, feature)""",
+        "_modelling_rows": base,
+    }
+
+
+REFERENCE_SQL = _reference_sql()
+CALENDAR_FEATURES_SQL = REFERENCE_SQL["calendar_features"]
+PANEL_LAGS_SQL = REFERENCE_SQL["panel_lags"]
+PRICE_CHANGES_SQL = REFERENCE_SQL["price_changes"]
+DERIVED_RATIOS_SQL = REFERENCE_SQL["derived_ratios"]
+STATE_DUMMIES_SQL = REFERENCE_SQL["state_dummies"]
+FILL_FORWARD_BACKWARD_SQL = REFERENCE_SQL["fill_forward_backward"]
+IMPUTE_MARKET_MEAN_SQL = REFERENCE_SQL["impute_market_mean"]
+TIME_SPLIT_SQL = REFERENCE_SQL["time_split"]
+EXPANDING_FOLDS_SQL = REFERENCE_SQL["expanding_folds"]
+FUTURE_FRAME_SQL = REFERENCE_SQL["future_frame"]
+STANDARDIZE_FEATURES_SQL = REFERENCE_SQL["standardize_features"]
+MINMAX_BY_MARKET_SQL = REFERENCE_SQL["minmax_by_market"]
+STANDARDIZE_BY_MARKET_SQL = REFERENCE_SQL["standardize_by_market"]
+MODELLING_ROWS_SQL = REFERENCE_SQL["_modelling_rows"]

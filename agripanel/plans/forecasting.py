@@ -239,3 +239,91 @@ def evaluate_models(wide: DataFrame, actuals: DataFrame, by=(KEY,)) -> DataFrame
     long = long.select("*", F.col("_mp.model").alias("model"), F.col("_mp.prediction").alias("prediction")) \
         .drop("_mp")
     return forecast_metrics(long, (*by, "model"))
+
+
+# Reference SQL (DuckDB) for the exact forecasting jobs, used by the tests.
+
+def _reference_sql() -> dict[str, str]:
+    from agripanel.plans.features import MODELLING_ROWS_SQL, REFERENCE_SQL
+    from agripanel.plans.prices import CLEAN_TARGET_PRICES_SQL
+
+    base = MODELLING_ROWS_SQL
+    metrics = """SELECT {by}, count(e) AS n, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae,
+  100 * avg(CASE WHEN a <> 0 THEN abs(e / a) END) AS mape,
+  CASE WHEN var_pop(a) * count(e) > 0 THEN 1 - sum(e * e) / (var_pop(a) * count(e)) END AS r2
+FROM (SELECT *, CASE WHEN actual IS NOT NULL AND prediction IS NOT NULL THEN prediction - actual END AS e,
+        CASE WHEN actual IS NOT NULL AND prediction IS NOT NULL THEN actual END AS a FROM {src}) GROUP BY ALL"""
+    rw = base + """,
+elig AS (SELECT market FROM kept GROUP BY market
+         HAVING count(*) FILTER (WHERE month < DATE '2024-01-01') >= 10
+            AND count(*) FILTER (WHERE month >= DATE '2024-01-01') >= 1),
+last AS (SELECT market, arg_max(price, month) AS prediction FROM kept WHERE month < DATE '2024-01-01' GROUP BY ALL),
+rw AS (SELECT k.market, k.month, k.price AS actual, l.prediction, l.prediction - k.price AS error
+       FROM kept k JOIN elig USING (market) LEFT JOIN last l USING (market) WHERE k.month >= DATE '2024-01-01')"""
+    defaults = DEFAULT_SETTINGS
+    params = f"""WITH clean AS ({CLEAN_TARGET_PRICES_SQL})
+SELECT c.market, s.market IS NOT NULL AS listed,
+  CASE WHEN s.market IS NOT NULL THEN s.weights.arimax ELSE {defaults['w_arimax']} END AS w_arimax,
+  CASE WHEN s.market IS NOT NULL THEN s.weights.boosted ELSE {defaults['w_boosted']} END AS w_boosted,
+  CASE WHEN s.market IS NOT NULL THEN s.weights.mlp ELSE {defaults['w_mlp']} END AS w_mlp,
+  CASE WHEN s.market IS NOT NULL THEN s.weights.huber ELSE {defaults['w_huber']} END AS w_huber,
+  CASE WHEN s.market IS NOT NULL THEN s.arima.p ELSE {defaults['p']} END AS p,
+  CASE WHEN s.market IS NOT NULL THEN s.arima.d ELSE {defaults['d']} END AS d,
+  CASE WHEN s.market IS NOT NULL THEN s.arima.q ELSE {defaults['q']} END AS q,
+  CASE WHEN s.market IS NOT NULL THEN s.boosted.trees ELSE {defaults['trees']} END AS trees,
+  CASE WHEN s.market IS NOT NULL THEN s.boosted.learning_rate ELSE {defaults['boosted_learning_rate']} END
+    AS boosted_learning_rate,
+  CASE WHEN s.market IS NOT NULL THEN s.boosted.depth ELSE {defaults['depth']} END AS depth,
+  CASE WHEN s.market IS NOT NULL THEN s.boosted.l2 ELSE {defaults['boosted_l2']} END AS boosted_l2,
+  CASE WHEN s.market IS NOT NULL THEN s.mlp.layers ELSE [5, 5] END AS mlp_layers,
+  CASE WHEN s.market IS NOT NULL THEN s.mlp.learning_rate ELSE {defaults['mlp_learning_rate']} END
+    AS mlp_learning_rate,
+  CASE WHEN s.market IS NOT NULL THEN s.mlp.l2 ELSE {defaults['mlp_l2']} END AS mlp_l2,
+  CASE WHEN s.market IS NOT NULL THEN s.mlp.max_iter ELSE {defaults['mlp_max_iter']} END AS mlp_max_iter,
+  CASE WHEN s.market IS NOT NULL THEN s.huber.epsilon ELSE {defaults['huber_epsilon']} END AS huber_epsilon,
+  CASE WHEN s.market IS NOT NULL THEN s.huber.l2 ELSE {defaults['huber_l2']} END AS huber_l2,
+  CASE WHEN s.market IS NOT NULL THEN s.huber.max_iter ELSE {defaults['huber_max_iter']} END AS huber_max_iter
+FROM (SELECT DISTINCT market FROM clean) c LEFT JOIN model_settings s ON s.market = c.market"""
+    std = REFERENCE_SQL["standardize_features"]
+    scen = """(VALUES ('baseline', NULL, 1.0), ('rain_up', 'rain_actual', 1.5), ('rain_up', 'rain_actual_lag1', 1.5),
+  ('rain_down', 'rain_actual', 0.8), ('rain_down', 'rain_actual_lag1', 0.8), ('exports_up', 'exports', 1.2))
+  t(scenario, feature, factor)"""
+    return {
+        "forecast_arima_010": rw + "\nSELECT * FROM rw",
+        "forecast_metrics": rw + "\n" + metrics.format(by="market", src="rw"),
+        "random_walk_backtest": base + """,
+num AS (SELECT market, month, price, row_number() OVER (PARTITION BY market ORDER BY month) AS r,
+          count(*) OVER (PARTITION BY market) AS n FROM kept),
+t AS (SELECT a.market, a.r - 1 AS fold, a.price AS actual, b.price AS prediction
+      FROM num a JOIN num b ON a.market = b.market AND b.r = a.r - 1 WHERE a.r - 1 >= 48 AND a.r - 1 <= a.n - 1),
+m AS (""" + metrics.format(by="market", src="t") + """)
+SELECT m.market, (SELECT count(DISTINCT fold) FROM t WHERE t.market = m.market) AS n_folds, rmse, mae, mape, r2
+FROM m""",
+        "attach_model_params": params,
+        "blend_forecasts": base + f""",
+p AS ({params.replace('WITH clean AS', 'WITH clean2 AS').replace('FROM clean)', 'FROM clean2)')})
+SELECT k.market, k.month, CASE WHEN price_lag1 IS NULL OR price_lag12 IS NULL OR price_lag3 IS NULL
+    OR price_lag6 IS NULL THEN NULL ELSE w_arimax * price_lag1 + w_boosted * price_lag12 + w_mlp * price_lag3
+    + w_huber * price_lag6 END AS ensemble
+FROM kept k LEFT JOIN p USING (market) WHERE k.month >= DATE '2024-01-01'""",
+        "apply_scenarios": f"""WITH s AS ({std}),
+sc AS (SELECT * FROM {scen}),
+names AS (SELECT DISTINCT scenario FROM sc)
+SELECT names.scenario, s.market, s.month, s.feature, s.value_scaled * coalesce(sc.factor, 1.0) AS value
+FROM s CROSS JOIN names LEFT JOIN sc ON sc.scenario = names.scenario AND sc.feature = s.feature
+WHERE s.month >= DATE '2024-01-01'""",
+        "override_scenario": f"""WITH s AS ({std})
+SELECT 'rain_up' AS scenario, market, month, feature,
+  value_scaled * CASE feature WHEN 'rain_actual' THEN 1.1 WHEN 'rain_actual_lag1' THEN 1.5 ELSE 1.0 END AS value
+FROM s WHERE month >= DATE '2024-01-01'""",
+    }
+
+
+REFERENCE_SQL = _reference_sql()
+FORECAST_ARIMA_010_SQL = REFERENCE_SQL["forecast_arima_010"]
+FORECAST_METRICS_SQL = REFERENCE_SQL["forecast_metrics"]
+RANDOM_WALK_BACKTEST_SQL = REFERENCE_SQL["random_walk_backtest"]
+ATTACH_MODEL_PARAMS_SQL = REFERENCE_SQL["attach_model_params"]
+BLEND_FORECASTS_SQL = REFERENCE_SQL["blend_forecasts"]
+APPLY_SCENARIOS_SQL = REFERENCE_SQL["apply_scenarios"]
+OVERRIDE_SCENARIO_SQL = REFERENCE_SQL["override_scenario"]

@@ -497,3 +497,55 @@ def backtest(spark: SparkSession, folder: str, min_train: int = 48, horizon: int
     m = forecasting.forecast_metrics(e)
     n = folds.groupBy("market").agg(F.count_distinct("fold").alias("n_folds"))
     return n.join(m, ["market"], "inner").select("market", "n_folds", "rmse", "mae", "mape", "r2")
+
+
+# Reference SQL (DuckDB) for the jobs defined in this module, used by the tests.
+
+def _reference_sql() -> dict[str, str]:
+    from agripanel.plans.arrivals import CLEAN_ARRIVALS_SQL, _ARRIVALS_BASE_SQL
+    from agripanel.plans.prices import CLEAN_PEER_PRICES_SQL, CLEAN_TARGET_PRICES_SQL
+    from agripanel.plans.sql_text import CANON_CTE, PRELUDE, SPAN_CTE, canonical, canonical_joins, clean_label
+
+    def profile(name, src, measures):
+        nulls = " + ".join(f"CAST({c} IS NULL AS BIGINT)" for c in measures)
+        return f"""SELECT '{name}' AS name, sum(k) AS n_rows, count(DISTINCT market) AS n_markets,
+  count(DISTINCT month) AS n_months, count(DISTINCT market) * count(DISTINCT month) AS expected,
+  sum(k) = count(DISTINCT market) * count(DISTINCT month) AND max(k) <= 1 AS complete, sum(nl) AS null_cells
+FROM (SELECT market, month, count(*) AS k, sum({nulls}) AS nl FROM {src} GROUP BY ALL)"""
+
+    price_measures = ["price", "prev_month_price", "prev_year_price", "change_mom", "change_yoy"]
+    return {
+        "canonical_states": f"""WITH {CANON_CTE},
+raw AS (SELECT state AS raw_state FROM price_quotes UNION ALL SELECT state FROM arrival_quotes
+        UNION ALL SELECT state FROM crop_stats),
+c AS (SELECT raw_state, count(*) AS n_rows, {clean_label('raw_state')} AS cleaned
+      FROM raw WHERE raw_state IS NOT NULL GROUP BY raw_state)
+SELECT raw_state, cleaned, {canonical('c.cleaned')} AS canonical, lower(cleaned) = 'average' AS is_footer, n_rows
+FROM c {canonical_joins('c.cleaned')}""",
+        "market_profile": f"""WITH soy AS ({CLEAN_TARGET_PRICES_SQL}),
+peer AS ({CLEAN_PEER_PRICES_SQL}),
+arr AS ({CLEAN_ARRIVALS_SQL}),
+gn AS (SELECT * FROM peer WHERE commodity = 'groundnut'),
+ms AS (SELECT * FROM peer WHERE commodity = 'mustard')
+{profile('soybean', 'soy', price_measures)}
+UNION ALL {profile('groundnut', 'gn', price_measures)}
+UNION ALL {profile('mustard', 'ms', price_measures)}
+UNION ALL {profile('arrivals', 'arr', ['arrivals', 'prev_arrivals', 'arrivals_yoy', 'arrivals_share'])}""",
+        "market_month_grid": f"""WITH pk AS ({PRELUDE}
+SELECT market, month, commodity AS src FROM kept),
+ak AS ({_ARRIVALS_BASE_SQL}
+SELECT market, month, 'arrivals' AS src FROM kept),
+{SPAN_CTE},
+tags AS (SELECT * FROM pk UNION ALL SELECT * FROM ak),
+f AS (SELECT market, month, bool_or(src = 'soybean') AS s, bool_or(src = 'groundnut') AS g,
+        bool_or(src = 'mustard') AS m, bool_or(src = 'arrivals') AS a FROM tags GROUP BY ALL)
+SELECT mk.market, span.month, coalesce(f.s, false) AS has_soybean, coalesce(f.g, false) AS has_groundnut,
+  coalesce(f.m, false) AS has_mustard, coalesce(f.a, false) AS has_arrivals
+FROM (SELECT DISTINCT market FROM tags) mk CROSS JOIN span LEFT JOIN f USING (market, month)""",
+    }
+
+
+REFERENCE_SQL = _reference_sql()
+CANONICAL_STATES_SQL = REFERENCE_SQL["canonical_states"]
+MARKET_PROFILE_SQL = REFERENCE_SQL["market_profile"]
+MARKET_MONTH_GRID_SQL = REFERENCE_SQL["market_month_grid"]

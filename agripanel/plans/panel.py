@@ -226,3 +226,17 @@ LEFT JOIN imp ON imp.month = soy.month LEFT JOIN ex ON ex.month = soy.month LEFT
 
 # Reference SQL (DuckDB) of the assembled panel, used by the tests.
 BUILD_PANEL_SQL = _reference_panel_sql()
+
+VALIDATE_PANEL_SQL = f"""WITH panel AS ({BUILD_PANEL_SQL}),
+k AS (SELECT market, month, count(*) AS n FROM panel GROUP BY ALL),
+d AS (SELECT coalesce(sum(n) FILTER (WHERE n > 1), 0) AS dup, count(DISTINCT market) AS mk,
+        count(DISTINCT month) AS mo, count(*) AS cells FROM k),
+t AS (SELECT count(*) AS nrows, count(*) - count(price) AS nullp FROM panel)
+SELECT 'required_columns' AS check_name, true AS passed, CAST(0 AS BIGINT) AS n_bad
+UNION ALL SELECT 'unique_key', dup = 0, dup FROM d
+UNION ALL SELECT 'complete_grid', nrows = mk * mo AND mo = 60 AND mk * greatest(mo, 60) - cells = 0,
+  greatest(mk * greatest(mo, 60) - cells, 0) FROM d, t
+UNION ALL SELECT 'target_present', nullp = 0, nullp FROM t"""
+
+WRITE_PANEL_BY_STATE_SQL = f"""WITH panel AS ({BUILD_PANEL_SQL})
+SELECT state, count(*) AS n_rows, count(DISTINCT market) AS n_markets FROM panel GROUP BY ALL"""

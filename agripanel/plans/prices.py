@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agripanel.functions.numeric import pct_change, pct_change_positive
-from agripanel.functions.periods import (SPAN_END, SPAN_START, in_span, month_from_file,
-                                         month_from_name_year)
-from agripanel.functions.text import is_footer, number_class, parse_number, trim_unicode
+from agripanel.functions.periods import (SPAN_END, SPAN_START, in_span, month_from_file, month_from_name_year,
+                                         month_from_parts, month_number, year_from_text)
+from agripanel.functions.text import (is_footer, number_class, number_from_text, number_text, parse_number,
+                                      trim_unicode)
 from agripanel.operators.grid import densify
-from agripanel.operators.states import canonicalize, mode_per_key
+from agripanel.operators.states import canonicalize, with_key_mode
 from agripanel.operators.stats import exact_medians, fill_with_group_median
+from agripanel.session import materialize
 from agripanel.plans.sql_text import PRELUDE as _PRELUDE
 from agripanel.plans.sql_text import file_month as _sql_file_month
 from agripanel.plans.sql_text import num as _sql_num
@@ -35,14 +37,24 @@ PEER_COMMODITIES = ["groundnut", "mustard"]
 
 
 def prepare_quotes(quotes: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Typed quote rows: trimmed market, canonical state, footer flag, report month, parsed numbers."""
-    q = quotes.select(
+    """Typed quote rows: trimmed market, canonical state, footer flag, report month, parsed numbers.
+
+    Parsing runs in two projections: texts are trimmed once, then every derived
+    field reads the trimmed column instead of re-trimming the raw cell.
+    """
+    staged = quotes.select(
         "quote_id", "commodity", "source_file", "scraped_at",
         trim_unicode("market").alias("market"),
         F.col("state").alias("raw_state"),
         is_footer("state").alias("is_footer"),
-        month_from_name_year("month_name", "year").alias("month"),
-        *[parse_number(c).alias(c) for c in NUMBER_COLUMNS],
+        month_number("month_name").alias("_month_no"),
+        year_from_text("year").alias("_year_no"),
+        *[number_text(c).alias(f"_t_{c}") for c in NUMBER_COLUMNS],
+    )
+    q = staged.select(
+        "quote_id", "commodity", "source_file", "scraped_at", "market", "raw_state", "is_footer",
+        month_from_parts(F.col("_month_no"), F.col("_year_no")).alias("month"),
+        *[number_from_text(F.col(f"_t_{c}")).alias(c) for c in NUMBER_COLUMNS],
     )
     return canonicalize(q, "raw_state", aliases, out_col="state")
 
@@ -63,19 +75,27 @@ def kept_quotes(quotes: DataFrame, aliases: DataFrame, commodities: list[str] |
     return q.repartition("market").dropDuplicates(["market", "commodity", "month", "quote_id"])
 
 
-def cell_means(kept: DataFrame, keys: list[str]) -> DataFrame:
+def cell_means(kept: DataFrame, keys: list[str], extra=()) -> DataFrame:
     """Mean of the non-null values of each number column per market-month cell."""
     return kept.groupBy(*keys, "month").agg(
         *[F.avg(c).alias(c) for c in NUMBER_COLUMNS],
         F.count(F.lit(1)).alias("n_quotes"),
+        *[F.first(c, ignorenulls=True).alias(c) for c in extra],
     )
 
 
 def _clean_series(kept: DataFrame, keys: list[str], start: dt.date, end: dt.date) -> DataFrame:
-    """Grid of cell means per key and month, with each key's most frequent canonical state."""
-    cells = cell_means(kept, keys)
-    grid = densify(cells, keys, NUMBER_COLUMNS, start=start, end=end)
-    return grid.join(mode_per_key(kept, keys, "state"), keys, "left")
+    """Grid of cell means per key and month, with each key's most frequent canonical state.
+
+    The state vote, the cell means and the grid all run on the market partitioning
+    of ``kept``: one scan and one shuffle.
+    """
+    voted = with_key_mode(kept, keys, "state", "_modal_state")
+    cells = cell_means(voted, keys, extra=["_modal_state"])
+    grid = densify(cells, keys, NUMBER_COLUMNS, start=start, end=end, carry=["_modal_state"])
+    # The grid feeds both the cross-market medians and the fill; writing it once
+    # keeps the raw quotes from being scanned and shuffled again for each.
+    return materialize(grid.withColumnRenamed("_modal_state", "state"), kept.sparkSession, "price-grid")
 
 
 def clean_target_prices(quotes: DataFrame, aliases: DataFrame, start: dt.date = SPAN_START,
