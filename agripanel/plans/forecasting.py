@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agripanel.operators.models import MODELS, PREDICTION_SCHEMA, fit_series
+from agripanel.operators.models import MODELS, PREDICTION_SCHEMA, fit_partition
 
 KEY, MONTH = "market", "month"
 HOLDOUT_CUTOFF = dt.date(2024, 1, 1)
@@ -206,13 +206,19 @@ def run_models(frame: DataFrame, params: DataFrame, options: dict) -> DataFrame:
 
     ``frame`` has market, fold, role ('train' or 'score'), scenario, month, price,
     x and exog.
+
+    Series are hash-partitioned on (market, fold) and sorted within each
+    partition, so a task reads whole series one after another; it fits them in
+    groups of at most ``series_per_fit`` (the networks as one batched fit per
+    group), which bounds a task's memory whatever its partition holds.
     """
     spark = frame.sparkSession
     j = frame.select(KEY, "fold", "role", "scenario", MONTH, "price", "x", "exog").join(params, [KEY], "inner")
     n = max(spark.sparkContext.defaultParallelism * 2, 8)
-    j = j.repartition(n, KEY, "fold")
+    j = j.repartition(n, KEY, "fold").sortWithinPartitions(KEY, "fold")
     opts = dict(options)
-    return j.groupBy(KEY, "fold").applyInPandas(lambda pdf: fit_series(pdf, opts), PREDICTION_SCHEMA)
+    per_fit = int(opts.pop("series_per_fit", 64))
+    return j.mapInPandas(lambda it: fit_partition(it, opts, per_fit), PREDICTION_SCHEMA)
 
 
 def holdout_frame(mf: DataFrame, features: list[str], cutoff: dt.date, scenarios, future: DataFrame | None = None):
