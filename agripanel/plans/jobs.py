@@ -64,6 +64,12 @@ def regularize_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return prices.regularize_monthly(prices.collapse_duplicate_keys(t.price_quotes, t.state_aliases))
 
 
+def price_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each state's markets with an observed soybean price, per month, before imputation."""
+    t = Tables(spark, folder)
+    return prices.price_coverage(t.price_quotes, t.state_aliases)
+
+
 def state_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return prices.state_price_index(clean_target_prices(spark, folder))
 

@@ -240,6 +240,23 @@ def state_price_index(clean: DataFrame) -> DataFrame:
         "state", "month", "n_markets", "mean_price", "median_price")
 
 
+def price_coverage(quotes: DataFrame, aliases: DataFrame, start: dt.date = SPAN_START, end: dt.date = SPAN_END,
+                   commodity: str = TARGET_COMMODITY) -> DataFrame:
+    """Per state and month: how many of the state's markets have an observed (not imputed) price.
+
+    Built on the same market-by-month grid as :func:`clean_target_prices`, before
+    any filling, so ``share_observed`` tells how much of each state's series in
+    the panel rests on scraped prices rather than the cross-market median fill.
+    Markets are counted under their most frequent canonical state.
+    """
+    grid = _clean_series(kept_quotes(quotes, aliases, [commodity], start, end), ["market"], start, end)
+    return grid.groupBy("state", "month").agg(
+        F.count(F.lit(1)).alias("n_markets"),
+        F.count("price").alias("n_observed"),
+    ).select("state", "month", "n_markets", "n_observed",
+             (F.col("n_observed") / F.col("n_markets")).alias("share_observed"))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
 
 _SERIES_SQL = """
@@ -327,3 +344,9 @@ WHERE coalesce(cells.n_priced, 0) = 0"""
 STATE_PRICE_INDEX_SQL = """WITH clean AS (""" + CLEAN_TARGET_PRICES_SQL + """)
 SELECT state, month, count(price) AS n_markets, avg(price) AS mean_price, median(price) AS median_price
 FROM clean GROUP BY ALL"""
+
+PRICE_COVERAGE_SQL = _PRELUDE + """,
+k AS (SELECT * FROM kept WHERE commodity = 'soybean'),""" + _SERIES_SQL.format(keys="market") + """
+SELECT st.state, g.month, count(*) AS n_markets, count(g.price) AS n_observed,
+  count(g.price) / count(*) AS share_observed
+FROM grid g LEFT JOIN st USING (market) GROUP BY ALL"""
