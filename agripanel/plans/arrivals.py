@@ -24,7 +24,7 @@ from agripanel.session import materialize
 from agripanel.plans.sql_text import CANON_CTE, SPAN_CTE, canonical, canonical_joins, clean_label
 from agripanel.plans.sql_text import file_month as _sql_file_month
 from agripanel.plans.sql_text import num as _sql_num
-from agripanel.plans.sql_text import round2_even, trim_ws
+from agripanel.plans.sql_text import div_round2_even, trim_ws
 
 ARRIVAL_COLUMNS = ["arrivals", "prev_arrivals"]
 
@@ -102,7 +102,8 @@ a1 AS (SELECT arrival_id, {trim_ws('market')} AS market, {clean_label('state')}
        FROM a0),
 kept AS (SELECT a1.*, {canonical('a1.cleaned_state')} AS state FROM a1 {canonical_joins('a1.cleaned_state')}
          WHERE market IS NOT NULL AND month BETWEEN DATE '2020-01-01' AND DATE '2024-12-01'),
-cells AS (SELECT market, month, avg(arrivals) AS arrivals, avg(prev_arrivals) AS prev_arrivals FROM kept GROUP BY ALL),
+cells AS (SELECT market, month, CAST(round(avg(arrivals), 6) AS DECIMAL(28,6)) AS arrivals,
+            CAST(round(avg(prev_arrivals), 6) AS DECIMAL(28,6)) AS prev_arrivals FROM kept GROUP BY ALL),
 st AS (SELECT market, state FROM (SELECT market, state, count(*) AS n FROM kept WHERE state IS NOT NULL GROUP BY ALL)
        QUALIFY row_number() OVER (PARTITION BY market ORDER BY n DESC, state) = 1),
 grid AS (SELECT mk.market, st.state, span.month, coalesce(cells.arrivals, 0) AS arrivals,
@@ -111,9 +112,9 @@ grid AS (SELECT mk.market, st.state, span.month, coalesce(cells.arrivals, 0) AS
          LEFT JOIN cells USING (market, month) LEFT JOIN st USING (market)),
 tot AS (SELECT month, sum(arrivals) AS total FROM grid GROUP BY ALL),
 clean AS (SELECT market, state, month, arrivals, prev_arrivals,
-  {round2_even('100 * (arrivals - prev_arrivals) / CASE WHEN prev_arrivals = 0 THEN 1 ELSE prev_arrivals END')}
+  {div_round2_even('100 * (arrivals - prev_arrivals)', 'CASE WHEN prev_arrivals = 0 THEN 1 ELSE prev_arrivals END')}
     AS arrivals_yoy,
-  CASE WHEN total = 0 THEN 0 ELSE {round2_even('100 * arrivals / total')} END AS arrivals_share
+  CASE WHEN total = 0 THEN 0 ELSE {div_round2_even('100 * arrivals', 'total')} END AS arrivals_share
 FROM grid JOIN tot USING (month))"""
 
 CLEAN_ARRIVALS_SQL = _ARRIVALS_BASE_SQL + "\nSELECT * FROM clean"
@@ -122,5 +123,5 @@ ARRIVAL_STATE_SHARES_SQL = _ARRIVALS_BASE_SQL + f""",
 bs AS (SELECT state, month, sum(arrivals) AS arrivals, count(DISTINCT market) AS n_markets FROM clean GROUP BY ALL),
 t2 AS (SELECT month, sum(arrivals) AS total FROM bs GROUP BY ALL)
 SELECT state, month, arrivals, n_markets,
-  CASE WHEN total = 0 THEN 0 ELSE {round2_even('100 * arrivals / total')} END AS share
+  CASE WHEN total = 0 THEN 0 ELSE {div_round2_even('100 * arrivals', 'total')} END AS share
 FROM bs JOIN t2 USING (month)"""

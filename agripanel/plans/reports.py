@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agripanel.functions.numeric import round_half_even
+from agripanel.functions.numeric import round_decimal_half_even
 from agripanel.functions.periods import MONTH_NAMES, safe_month
 from agripanel.functions.text import parse_number, trim_unicode
-from agripanel.plans.sql_text import num, round2_even, trim_ws
+from agripanel.plans.sql_text import div_round2_even, num, trim_ws
 
 RAIN_WIDTH = 14
 EXPORT_WIDTH = 7
@@ -111,20 +111,24 @@ def build_rainfall(rows: DataFrame, manifest: DataFrame, bridge: DataFrame) -> D
     rm = rain_month_rows(rows, manifest)
     br = bridge.select(trim_unicode("sub_division").alias("_sub"), "state").distinct()
     matched = rm.join(br, trim_unicode(rm["sub_division"]) == br["_sub"], "inner")
+    # The report values are decimal texts; averaging them as decimals keeps a mean
+    # such as 64.075 exact, so half-to-even rounding sees the true tie.
     agg = matched.groupBy("state", "month").agg(
-        F.avg("actual").alias("a"), F.avg("normal").alias("n"), F.count(F.lit(1)).alias("rows"))
+        F.avg(F.col("actual").cast("decimal(18,6)")).alias("a"),
+        F.avg(F.col("normal").cast("decimal(18,6)")).alias("n"),
+        F.count(F.lit(1)).alias("rows"))
     months = rain_file_months(manifest)
     grid = matched.select("state").distinct().select(
         "state", F.explode(F.array(*[F.lit(m) for m in months]).cast("array<date>")).alias("month"))
     g = grid.join(agg, ["state", "month"], "left")
     has = F.coalesce(F.col("rows"), F.lit(0)) > 0
-    dep = F.when(F.col("a").isNull() | F.col("n").isNull(), F.lit(None)).when(F.col("n") == 0, F.lit(0.0)) \
-        .otherwise(F.lit(100.0) * (F.col("a") - F.col("n")) / F.col("n"))
+    dep = F.when(F.col("a").isNull() | F.col("n").isNull(), F.lit(None)).when(F.col("n") == 0, F.lit(0)) \
+        .otherwise(F.lit(100) * (F.col("a") - F.col("n")) / F.col("n"))
     return g.select(
         "state", "month",
-        F.when(has, round_half_even("a")).otherwise(F.lit(0.0)).alias("rain_actual"),
-        F.when(has, round_half_even("n")).otherwise(F.lit(0.0)).alias("rain_normal"),
-        F.when(has, round_half_even(dep)).otherwise(F.lit(0.0)).alias("rain_departure"),
+        F.when(has, round_decimal_half_even("a")).otherwise(F.lit(0.0)).alias("rain_actual"),
+        F.when(has, round_decimal_half_even("n")).otherwise(F.lit(0.0)).alias("rain_normal"),
+        F.when(has, round_decimal_half_even(dep)).otherwise(F.lit(0.0)).alias("rain_departure"),
     )
 
 
@@ -208,17 +212,17 @@ FROM p"""
 BUILD_RAINFALL_SQL = _RAIN_ROWS_SQL + f""",
 br AS (SELECT DISTINCT {trim_ws('sub_division')} AS sub, state FROM region_bridge),
 matched AS (SELECT rm.*, br.state FROM rm JOIN br ON {trim_ws('rm.sub_division')} = br.sub),
-agg AS (SELECT state, month, avg(actual) AS a, avg(normal) AS n, count(*) AS k FROM matched GROUP BY ALL),
+agg AS (SELECT state, month, sum(CAST(actual AS DECIMAL(28,6))) AS sa, count(actual) AS ka,
+        sum(CAST(normal AS DECIMAL(28,6))) AS sn, count(normal) AS kn, count(*) AS k FROM matched GROUP BY ALL),
 months AS (SELECT DISTINCT make_date(year, start_month + i, 1) AS month
            FROM report_manifest, range(0, 4) t(i) WHERE kind = 'rainfall' AND start_month + i <= 12),
 grid AS (SELECT s.state, months.month FROM (SELECT DISTINCT state FROM matched) s CROSS JOIN months),
-g AS (SELECT grid.*, a, n, coalesce(k, 0) AS k,
-        CASE WHEN a IS NULL OR n IS NULL THEN NULL WHEN n = 0 THEN 0 ELSE 100 * (a - n) / n END AS dep
-      FROM grid LEFT JOIN agg USING (state, month))
+g AS (SELECT grid.*, sa, ka, sn, kn, coalesce(k, 0) AS k FROM grid LEFT JOIN agg USING (state, month))
 SELECT state, month,
-  CASE WHEN k > 0 THEN {round2_even('a')} ELSE 0 END AS rain_actual,
-  CASE WHEN k > 0 THEN {round2_even('n')} ELSE 0 END AS rain_normal,
-  CASE WHEN k > 0 THEN {round2_even('dep')} ELSE 0 END AS rain_departure
+  CASE WHEN k = 0 THEN 0 WHEN ka > 0 THEN {div_round2_even('sa', 'ka')} END AS rain_actual,
+  CASE WHEN k = 0 THEN 0 WHEN kn > 0 THEN {div_round2_even('sn', 'kn')} END AS rain_normal,
+  CASE WHEN k = 0 THEN 0 WHEN ka = 0 OR kn = 0 THEN NULL WHEN sn = 0 THEN 0
+       ELSE {div_round2_even('100 * (sa * kn - sn * ka)', 'ka * sn')} END AS rain_departure
 FROM g"""
 
 UNMAPPED_SUBDIVISIONS_SQL = _RAIN_ROWS_SQL + f"""

@@ -76,6 +76,19 @@ def round2_even(x: str) -> str:
     return f"(round_even(({x}) * 100, 0) / 100)"
 
 
+def div_round2_even(num: str, den: str) -> str:
+    """``num / den`` rounded to 2 places half to even on the exact value, for decimals of at most 6 places.
+
+    DuckDB divides decimals in floating point, where a tie such as 34.375 can land
+    just below the half; the quotient is therefore rounded in 128-bit integers.
+    """
+    n = f"(CAST(round(({num}) * 1000000) AS HUGEINT) * 100)"
+    d = f"CAST(round(({den}) * 1000000) AS HUGEINT)"
+    q, r = f"(abs({n}) // abs({d}))", f"(abs({n}) % abs({d}))"
+    up = f"CASE WHEN 2 * {r} > abs({d}) OR (2 * {r} = abs({d}) AND {q} % 2 = 1) THEN 1 ELSE 0 END"
+    return f"(sign({n}) * sign({d}) * ({q} + {up}) / 100.0)"
+
+
 # Quote rows with trimmed market, canonical state, footer flag, report month and
 # parsed numbers; one row per quote id.  Needs MONTHS_CTE and CANON_CTE before it.
 QUOTES_CTE = f"""q0 AS (SELECT * FROM price_quotes QUALIFY row_number() OVER (PARTITION BY quote_id) = 1),

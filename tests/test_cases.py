@@ -171,3 +171,23 @@ def test_page_rejects_have_one_reason_each(spark):
     parsed = pages.parse_price_pages(df).collect()
     assert len(parsed) == 1 and parsed[0]["market"] == "Alpha Mandi" and parsed[0]["price"] == 1200.5
     assert parsed[0]["row_no"] == 2 and parsed[0]["change_mom"] is None and parsed[0]["month"] == d(2021, 3)
+
+
+def test_rainfall_means_round_exact_ties_half_to_even(spark):
+    from agripanel.plans import reports
+    # Made-up rainfall report: a header row, then two sub-divisions of one state, May to August 2020.
+    manifest = spark.createDataFrame([("rain_2020_05.html", "rainfall", 5, 2020)],
+                                     "file string, kind string, start_month int, year int")
+    may = [["64.05", "10.00", "0"], ["64.10", "10.01", "0"]]
+    rest = ["1", "1", "0"] * 3
+    rows = spark.createDataFrame(
+        [("rain_2020_05.html", 1, ["Zone", "Sub-division"] + ["x"] * 12, 1),
+         ("rain_2020_05.html", 2, ["North", "Upper Plain"] + may[0] + rest, 2),
+         ("rain_2020_05.html", 3, ["North", "Lower Plain"] + may[1] + rest, 3)],
+        "report_file string, row_no int, cells array<string>, row_id int")
+    bridge = spark.createDataFrame([("Valley", "Upper Plain"), ("Valley", "Lower Plain")],
+                                   "state string, sub_division string")
+    got = reports.build_rainfall(rows, manifest, bridge).where(F.col("month") == d(2020, 5)).first()
+    # Means 64.075 and 10.005 are exact ties: half to even gives 64.08 and 10.00; the departure is taken
+    # from the unrounded means, 100 * (64.075 - 10.005) / 10.005 = 540.4297...
+    assert (got["rain_actual"], got["rain_normal"], got["rain_departure"]) == (64.08, 10.0, 540.43)
