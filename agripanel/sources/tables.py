@@ -17,6 +17,11 @@ TABLES = [
 ]
 
 
+# Raw scraped tables whose row parsing (regular expressions per cell) is the heavy
+# part of the cleaning jobs.
+BULK_TABLES = {"price_quotes", "arrival_quotes"}
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -27,7 +32,18 @@ def read_table(spark: SparkSession, folder: str, name: str, with_row_index: bool
     if with_row_index:
         df = df.select("*", df["_metadata.file_path"].alias("file_path"),
                        df["_metadata.row_index"].alias("file_row"))
-    return df
+    return spread(df) if name in BULK_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a table over the cluster's task slots when its scan yields fewer partitions.
+
+    A file written as one row group is read by one task, which would then parse
+    every row alone.  Large inputs already scan in many more splits than there
+    are slots and are returned as they are, with no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
 class Tables:
