@@ -11,6 +11,9 @@ and a lost executor re-reads it instead of replaying the cleaning.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,20 +35,25 @@ class PanelCheckError(RuntimeError):
     """The built panel failed a structural check."""
 
 
-def clean_sources(t: Tables) -> dict[str, DataFrame]:
-    """Every cleaned source table the panel needs, keyed by name."""
+def source_builders(t: Tables) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each cleaned source table the panel needs, keyed by name."""
     return {
-        "soybean": prices.clean_target_prices(t.price_quotes, t.state_aliases),
-        "peers": prices.clean_peer_prices(t.price_quotes, t.state_aliases),
-        "arrivals": arrivals.clean_arrivals(t.arrival_quotes, t.state_aliases),
-        "rainfall": reports.build_rainfall(t.report_rows, t.report_manifest, t.region_bridge),
-        "crop": national.build_crop_stats(t.crop_stats, t.state_aliases),
-        "imports": national.build_imports(t.import_sheet),
-        "exports": reports.build_exports(t.report_rows, t.report_manifest),
-        "support": national.build_support_prices(t.ordered("support_schedule")),
+        "soybean": lambda: prices.clean_target_prices(t.price_quotes, t.state_aliases),
+        "peers": lambda: prices.clean_peer_prices(t.price_quotes, t.state_aliases),
+        "arrivals": lambda: arrivals.clean_arrivals(t.arrival_quotes, t.state_aliases),
+        "rainfall": lambda: reports.build_rainfall(t.report_rows, t.report_manifest, t.region_bridge),
+        "crop": lambda: national.build_crop_stats(t.crop_stats, t.state_aliases),
+        "imports": lambda: national.build_imports(t.import_sheet),
+        "exports": lambda: reports.build_exports(t.report_rows, t.report_manifest),
+        "support": lambda: national.build_support_prices(t.ordered("support_schedule")),
     }
 
 
+def clean_sources(t: Tables) -> dict[str, DataFrame]:
+    """Every cleaned source table the panel needs, keyed by name."""
+    return {name: build() for name, build in source_builders(t).items()}
+
+
 def assemble_panel(src: dict[str, DataFrame]) -> DataFrame:
     """Join the cleaned sources onto the soybean market x month grid (no checks)."""
     base = src["soybean"]
@@ -137,12 +145,20 @@ def build_panel(spark: SparkSession, folder: str, write_sources: bool = True) ->
     if done is not None:
         return done
     t = Tables(spark, folder)
-    src = clean_sources(t)
     root = run_folder(spark, "panel")
     if write_sources and root is not None:
-        for name, df in src.items():
-            df.write.mode("overwrite").parquet(f"{root}/sources/{name}")
-        src = {name: spark.read.parquet(f"{root}/sources/{name}") for name in src}
+        # The sources are independent: their jobs are submitted from parallel
+        # threads so the scheduler can run small ones side by side.
+        builders = source_builders(t)
+
+        def write(name: str) -> None:
+            builders[name]().write.mode("overwrite").parquet(f"{root}/sources/{name}")
+
+        with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+            list(pool.map(write, builders))
+        src = {name: spark.read.parquet(f"{root}/sources/{name}") for name in builders}
+    else:
+        src = clean_sources(t)
     panel = assemble_panel(src)
     if root is not None:
         panel.write.mode("overwrite").parquet(f"{root}/panel")
