@@ -214,7 +214,8 @@ def run_models(frame: DataFrame, params: DataFrame, options: dict) -> DataFrame:
     """
     spark = frame.sparkSession
     j = frame.select(KEY, "fold", "role", "scenario", MONTH, "price", "x", "exog").join(params, [KEY], "inner")
-    n = max(spark.sparkContext.defaultParallelism * 2, 8)
+    # Four partitions per task slot: fits cost unequal CPU time, and smaller tasks even out the tail.
+    n = max(spark.sparkContext.defaultParallelism * 4, 8)
     j = j.repartition(n, KEY, "fold").sortWithinPartitions(KEY, "fold")
     opts = dict(options)
     per_fit = int(opts.pop("series_per_fit", 64))
