@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library expects: adaptive execution to coalesce small
 # shuffles, split skewed join partitions and switch to broadcast joins at run time
@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -33,31 +34,40 @@ def build_session(master: str = "local[*]", app: str = "agripanel", shuffle_part
     return b.getOrCreate()
 
 
-def work_dir(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, where jobs write stage tables.
+def work_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate data: ``spark.checkpoint.dir``, or one in the warehouse.
 
-    The folder is set by the cluster (or by a test); a job never invents a
-    machine-local one.  None when the session names no such folder.
+    Both are places that every executor of a cluster can reach, so a job never
+    needs a machine-local folder and writes its tables whatever the session names.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return d.rstrip("/") if d else None
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    return (named or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work").rstrip("/")
 
 
-def run_folder(spark: SparkSession, job: str) -> str | None:
-    """A fresh folder for one run of a job inside the shared work folder (None without one)."""
-    root = work_dir(spark)
-    return f"{root}/{job}-{uuid.uuid4().hex[:12]}" if root else None
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep its rows in the shared work folder.
+
+    Later steps, and retries after a lost executor, read the saved rows instead of
+    repeating what led to them.  Spark removes the files once nothing refers to them
+    if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(work_dir(df.sparkSession))
+    return df.checkpoint()
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job inside the shared work folder."""
+    return f"{work_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df, spark: SparkSession, job: str):
     """Write ``df`` to the shared work folder and read it back, cutting its lineage.
 
     A lost executor then recomputes from the written table instead of replaying
-    the whole plan.  Without a work folder the result is cached instead, which
-    still hands later plans a short leaf in place of the whole derivation.
+    the whole plan.
     """
     path = run_folder(spark, job)
-    if path is None:
-        return df.cache()
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
