@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,7 @@ LEAST_SIMILAR = 75
 BANDS = 10
 BAND_HASHES = 2
 HASHES = 2 * BANDS * BAND_HASHES
-FACTORS = np.random.default_rng(1).integers(1, 2**63, HASHES, "uint64") * np.uint64(2) + np.uint64(1)
+FACTORS = np.random.default_rng(1).integers(0, 2**31, HASHES, "uint32") * np.uint32(2) + np.uint32(1)
 # Size of the bitmap that tells which documents are candidates: words of 64 bits.
 FILTER_WORDS = 1 << 15
 
@@ -38,25 +40,23 @@ def shingles(text: str | None) -> np.ndarray:
         out *= np.uint64(0x9E3779B97F4A7C15)
         out += hashes[i:i + n]
     out ^= out >> np.uint64(32)
-    return np.unique(out)
+    out.sort()
+    return out[np.concatenate(([True], out[1:] != out[:-1]))]
 
 
-def similar(a: str | None, b: str | None) -> bool:
-    """Whether the full shingle sets of two texts are similar enough to link them."""
-    a, b = shingles(a), shingles(b)
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two full shingle sets are similar enough to link their documents."""
     common = len(np.intersect1d(a, b, assume_unique=True))
     return common > 0 and 100 * common >= LEAST_SIMILAR * (len(a) + len(b) - common)
 
 
 def bands(hashes: np.ndarray) -> np.ndarray:
     """The bands of a shingle set: each joins the least values of a few hash functions."""
-    least = np.full(HASHES, np.iinfo("uint64").max, "uint64")
-    for start in range(0, len(hashes), 4096):
-        block = hashes[start:start + 4096, None] * FACTORS
-        block ^= block >> np.uint64(29)
-        least = np.minimum(least, (block * np.uint64(0xBF58476D1CE4E5B9)).min(axis=0))
-    least = least.reshape(-1, BAND_HASHES)
-    return (least[:, 0] * np.uint64(0x94D049BB133111EB) ^ least[:, 1]).view("int64")
+    least = np.full(HASHES, np.iinfo("uint32").max, "uint32")
+    short = (hashes >> np.uint64(16)).astype("uint32")
+    for start in range(0, len(short), 4096):
+        np.minimum(least, (short[start:start + 4096, None] * FACTORS).min(axis=0), out=least)
+    return least.view("int64")
 
 
 def signatures(texts: pd.Series) -> pd.DataFrame:
@@ -69,43 +69,55 @@ def signatures(texts: pd.Series) -> pd.DataFrame:
 
 
 def texts_similar(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([similar(x, y) for x, y in zip(a, b, strict=True)], dtype="bool")
+    known = lru_cache(512)(shingles)  # a text comes with many partners
+    return pd.Series([similar(known(x), known(y)) for x, y in zip(a, b, strict=True)], dtype="bool")
 
 
-def _sizes_allow(a: str, b: str) -> Column:
-    """Sets whose sizes differ too much cannot be similar."""
-    return 100 * F.least(a, b) >= LEAST_SIMILAR * F.greatest(a, b)
+def _shared(keys: DataFrame) -> DataFrame:
+    """The keys that more than one document has."""
+    return cut_lineage(keys.groupBy("key").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+                       .where("node <> last").select("key"))
 
 
-def _shared(keys: DataFrame) -> DataFrame:
-    """The keys that more than one document has, each with one of them as its centre."""
-    centre = F.struct(F.xxhash64("node").alias("order"), "node", "size")
-    return cut_lineage(keys.groupBy("key").agg(F.min(centre).alias("centre"), F.max(centre).alias("last"))
-                       .where("centre.node <> last.node")
-                       .select("key", F.col("centre.node").alias("centre"), F.col("centre.size").alias("centre_size")))
+def _may_link(a: str, b: str) -> Column:
+    """Whether two sets can be similar, given how much of each others have too."""
+    most = F.least(f"{a}_common", f"{b}_common")
+    return 100 * most >= LEAST_SIMILAR * (F.col(f"{a}_size") + F.col(f"{b}_size") - most)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole texts are similar.
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and ``text`` of the documents in ``ids``, and of few others.
 
-    A bitmap of fixed size first keeps most texts that are in no pair out of the shuffle.
+    A bitmap of fixed size keeps most other texts out of later shuffles.
     """
-    check = F.pandas_udf(texts_similar, "boolean")
-    slot = lambda x: F.pmod(F.xxhash64(x, F.lit(7)), F.lit(64 * FILTER_WORDS))
+    slot = F.pmod(F.xxhash64("id", F.lit(7)), F.lit(64 * FILTER_WORDS))
+    word, bit, one = (F.col("slot") / 64).cast("long"), F.col("slot").cast("int") % 64, F.lit(1).cast("long")
+    used = (ids.select(slot.alias("slot")).groupBy(word.alias("word"))
+            .agg(F.bit_or(F.call_function("shiftleft", one, bit)).alias("bits")))
+    return (docs.select(F.col("doc_id").alias("id"), "text").withColumn("slot", slot).withColumn("word", word)
+            .join(F.broadcast(used), "word")
+            .where(F.call_function("shiftright", "bits", bit).bitwiseAND(one) == 1).select("id", "text"))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose whole texts are similar."""
     pairs = cut_lineage(pairs)
-    one = F.lit(1).cast("long")
-    used = (pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot("id").alias("slot"))
-            .groupBy((F.col("slot") / 64).cast("long").alias("word"))
-            .agg(F.bit_or(F.call_function("shiftleft", one, F.col("slot").cast("int") % 64)).alias("bits")))
-    texts = (docs.select(F.col("doc_id").alias("id"), "text", slot("doc_id").alias("slot"))
-             .withColumn("word", (F.col("slot") / 64).cast("long"))
-             .join(F.broadcast(used), "word")
-             .where(F.call_function("shiftright", "bits", F.col("slot").cast("int") % 64).bitwiseAND(one) == 1)
-             .select("id", "text"))
+    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
+    check = F.pandas_udf(texts_similar, "boolean")
     return pairs.join(side("a"), "a").join(side("b"), "b").where(check("text_a", "text_b")).select("a", "b")
 
 
+def _own_shingles(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """How many shingles each document in ``ids`` shares with none of the others there."""
+    hashes = F.pandas_udf(lambda texts: pd.Series([shingles(x).view("int64") for x in texts]), "array<long>")
+    texts = _texts(docs, ids.select(F.col("node").alias("id")))
+    found = texts.join(ids, texts["id"] == ids["node"]).select("node", hashes("text").alias("hashes"))
+    return (found.select("node", F.explode("hashes").alias("hash"))
+            .groupBy("hash").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+            .where("node = last").groupBy("node").agg(F.count("*").alias("own")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents that are linked by similar shingle sets.
 
@@ -113,9 +125,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     2. Each class gets 10 left and 10 right bands of two minhashes.  Table keys pair them,
        which gives 100 tables from 40 hashes.  Only classes that share a single band with
        another make such keys.
-    3. Under each key, every class is compared with one centre.  Classes that are then still
-       in another component than their key's centre are compared with all others under the key.
-       So large groups of copies cost one comparison a member, and no candidate is left out.
+    3. Shingles that only one of all candidates has are in no intersection.  What is left of
+       two sets bounds their similarity, and pairs that cannot reach the least are dropped;
+       so documents that just share a passage cost no comparison.  Under each key, every
+       class is compared with the one that has the fewest shingles of its own.  Classes that
+       are then still in another component are compared with all others under the key.  A
+       large group of copies costs about one comparison a member, and no link is left out.
     4. Links count only if the full sets of both whole texts are similar.
 
     Returns for every row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id``
@@ -136,20 +151,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .select("node", "size", F.posexplode(left).alias("i", "left"), right.alias("right"))
             .select("node", "size", "i", "left", F.posexplode("right").alias("j", "right"))
             .select("node", "size", F.xxhash64("i", "left", "j", "right").alias("key")))
-    members = cut_lineage(keys.join(_shared(keys), "key"))
-
-    to_centre = (members.where("node <> centre").where(_sizes_allow("size", "centre_size"))
-                 .select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct())
-    links = cut_lineage(_verified(to_centre, docs))
+    members = cut_lineage(keys.join(_shared(keys), "key", "left_semi"))
+
+    met = cut_lineage(members.select("node").distinct())
+    own = cut_lineage(met.join(_own_shingles(met, docs), "node", "left").select("node", F.coalesce("own", F.lit(0)).alias("own")))
+    side = lambda name, *more: F.struct(*more, F.col("node").alias(name), F.col("size").alias(f"{name}_size"),
+                                        (F.col("size") - F.col("own")).alias(f"{name}_common"))
+    members = members.join(own, "node").select("key", side("a", (F.col("own") / F.col("size")).alias("rare")).alias("member"))
+    centres = members.groupBy("key").agg(F.min("member").alias("c"))
+    centres = cut_lineage(centres.select("key", F.col("c.a").alias("b"), F.col("c.a_size").alias("b_size"), F.col("c.a_common").alias("b_common")))
+    members = cut_lineage(members.select("key", "member.a", "member.a_size", "member.a_common").join(centres, "key"))
+    links = cut_lineage(_verified(members.where("a <> b").where(_may_link("a", "b")).select("a", "b").distinct(), docs))
     groups = components(links)
 
-    label = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
-    placed = cut_lineage(members.join(label("node"), "node", "left").join(label("centre"), "centre", "left")
-                         .select("key", "node", "size", F.coalesce("node_group", "node").alias("group"),
-                                 (F.coalesce("node_group", "node") != F.coalesce("centre_group", "centre")).alias("apart")))
-    apart = placed.where("apart").select("key", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("group").alias("a_group"))
-    rest = (apart.join(placed, "key").where("a_group <> group and (not apart or a < node)").where(_sizes_allow("a_size", "size"))
-            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+    label = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_in"))
+    members = (members.join(label("a"), "a", "left").join(label("b"), "b", "left")
+               .withColumns({"a_in": F.coalesce("a_in", "a"), "b_in": F.coalesce("b_in", "b")}))
+    members = cut_lineage(members.select("key", "a", "a_size", "a_common", "a_in", (F.col("a_in") != F.col("b_in")).alias("apart")))
+    others = members.select("key", *[F.col(f"a{c}").alias(f"b{c}") for c in ("", "_size", "_common", "_in")], F.col("apart").alias("b_apart"))
+    rest = (members.where("apart").join(others, "key").where("a_in <> b_in and (not b_apart or a < b)").where(_may_link("a", "b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     groups = components(links.unionByName(_verified(rest, docs)))
 
     named = classes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
