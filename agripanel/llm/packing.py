@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -19,16 +20,18 @@ END_ID = 1
 GROUP_PIECES = 8192
 # Words whose ids a worker keeps; beyond it the table starts afresh.
 KEPT_WORDS = 600_000
+# Letters whose lower case depends on their place, or is more than one letter.
+SPECIAL_CASE = re.compile("[\u03a3\u0130]")
 
 
 class WordEncoder:
     """Token ids of whole texts, with each word encoded once per worker.
 
-    Holds for tokenizers that never join text across white space, such as BPE with word ends.
+    Made for lower-casing BPE tokenizers with word ends, which treat a run of letters alike
+    wherever it stands.  Most words are letters and a mark or two after them; their parts go
+    straight to the tokenizer's BPE model.  All other words take the whole tokenizer.
     """
 
-    MARK = "<|endoftext|>"
-
     def __init__(self, definition: str):
         self.definition = definition
         self.tokenizer = None
@@ -36,35 +39,41 @@ class WordEncoder:
     def __getstate__(self) -> dict:
         return {"definition": self.definition, "tokenizer": None}
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in one call, told apart by the end mark's own id."""
-        plain = [w for w in words if "<|" not in w]
-        for start in range(0, len(plain), 2000):
-            block = plain[start:start + 2000]
-            ids = self._ids(self.MARK.join(block))
-            cuts = np.flatnonzero(ids == self.mark_id)
-            raw, places = ids.tobytes(), [-1, *cuts.tolist(), len(ids)]
-            for word, a, b in zip(block, places[:-1], places[1:], strict=True):
-                self.known[word] = raw[4 * a + 4:4 * b]
-        for word in words:
-            if "<|" in word:
-                self.known[word] = self._ids(word).tobytes()
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    def _start(self) -> None:
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer = Tokenizer.from_str(self.definition)
+        self.model = self.tokenizer.model
+        self.known, self.parts = {"": b""}, {"": b""}
+        # How the vocabulary spells the bytes of letters beyond ASCII, which all start at 128 or more.
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        sample = "".join(chr(c) for c in range(0x80, 0x800)) + "\u0800\u1000\u2000\u3000\u4000\u5000\u6000\u7000\u8000\u9000\ua000\ub000\uc000\uf900"
+        self.letters = dict(zip(sample.encode(), "".join(p for p, _ in spell(sample))))
+
+    def _part(self, part: str) -> bytes:
+        """The ids of one run of letters or of punctuation."""
+        ids = self.parts.get(part)
+        if ids is None:
+            text = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+            ids = self.parts[part] = np.array([t.id for t in self.model.tokenize(text)], "<u4").tobytes()
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        letters = word.rstrip(",.!?;:")
+        if (letters.isalpha() or not letters) and is_normalized("NFC", letters) and not SPECIAL_CASE.search(letters):
+            return self._part(letters.lower()) + self._part(word[len(letters):])
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
         if self.tokenizer is None:
-            from tokenizers import Tokenizer
-
-            self.tokenizer = Tokenizer.from_str(self.definition)
-            self.mark_id, self.known = self.tokenizer.token_to_id(self.MARK), {"": b""}
+            self._start()
         words = (text or "").replace("\n", " ").replace("\t", " ").split(" ")
         if len(self.known) > KEPT_WORDS:
-            self.known = {"": b""}
-        if new := list(set(words).difference(self.known)):
-            self._learn(new)
+            self.known, self.parts = {"": b""}, {"": b""}
+        for word in set(words).difference(self.known):
+            self.known[word] = self._word(word)
         return b"".join(map(self.known.__getitem__, words))
 
 
