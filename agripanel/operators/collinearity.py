@@ -108,7 +108,7 @@ def prune_order(g: np.ndarray, features: list[str], threshold: float = 5.0, max_
         cands = [(k, v[n]) for n, k in enumerate(keep) if features[k] not in protected]
         if not cands or step >= max_drops:
             break
-        worst = max(cands, key=lambda kv: (np.inf if np.isnan(kv[1]) else kv[1], [-ord(ch) for ch in features[kv[0]]]))
+        worst = min(cands, key=lambda kv: (-np.inf if np.isnan(kv[1]) else -kv[1], features[kv[0]]))
         worst_v = np.inf if np.isnan(worst[1]) else worst[1]
         if not worst_v > threshold:
             break

@@ -11,13 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agripanel.functions.periods import SPAN_END
 from agripanel.operators import collinearity, forest
 from agripanel.operators.grid import densify
 from agripanel.operators.states import canonical_states as _canonical_states
 from agripanel.plans import arrivals, features, forecasting, national, panel, prices, reports
-from agripanel.session import run_folder
+from agripanel.session import materialize, run_folder
 from agripanel.sources import pages
-from agripanel.sources.tables import Tables
+from agripanel.sources.tables import Tables, folder_version
 
 
 def canonical_states(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,13 +41,15 @@ def duplicate_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_target_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned soybean prices, written to the work folder and read back."""
     t = Tables(spark, folder)
-    return prices.clean_target_prices(t.price_quotes, t.state_aliases)
+    return materialize(prices.clean_target_prices(t.price_quotes, t.state_aliases), spark, "soybean-prices")
 
 
 def clean_peer_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned groundnut and mustard prices, written as one table per commodity and read back."""
     t = Tables(spark, folder)
-    return prices.clean_peer_prices(t.price_quotes, t.state_aliases)
+    return materialize(prices.clean_peer_prices(t.price_quotes, t.state_aliases), spark, "peer-prices", by="commodity")
 
 
 def collapse_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +78,9 @@ def state_price_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned market arrivals, written to the work folder and read back."""
     t = Tables(spark, folder)
-    return arrivals.clean_arrivals(t.arrival_quotes, t.state_aliases)
+    return materialize(arrivals.clean_arrivals(t.arrival_quotes, t.state_aliases), spark, "arrivals")
 
 
 def arrival_state_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +99,7 @@ def rain_header_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_rainfall(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reports.build_rainfall(t.report_rows, t.report_manifest, t.region_bridge)
+    return materialize(reports.build_rainfall(t.report_rows, t.report_manifest, t.region_bridge), spark, "rainfall")
 
 
 def unmapped_subdivisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,12 +109,12 @@ def unmapped_subdivisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_exports(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reports.build_exports(t.report_rows, t.report_manifest)
+    return materialize(reports.build_exports(t.report_rows, t.report_manifest), spark, "exports")
 
 
 def export_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reports.export_file_rejects(t.report_rows, t.report_manifest)
+    return materialize(reports.export_file_rejects(t.report_rows, t.report_manifest), spark, "rejected-export-files")
 
 
 def build_imports(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +147,7 @@ def parse_price_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.page_rejects(Tables(spark, folder).report_pages)
+    return materialize(pages.page_rejects(Tables(spark, folder).report_pages), spark, "rejected-pages")
 
 
 def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,17 +302,22 @@ _MEMO: dict = {}
 
 
 def _memo(spark: SparkSession, folder: str, name: str, build):
-    key = (spark.sparkContext.applicationId, folder, name)
+    key = (spark.sparkContext.applicationId, folder, folder_version(spark, folder), name)
     if key not in _MEMO:
         _MEMO[key] = build()
     return _MEMO[key]
 
 
+def candidate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The modelling rows with the ratio and interaction features, which selection may choose too."""
+    return features.derived_ratios(modelling_rows(spark, folder))
+
+
 def pruned_features(spark: SparkSession, folder: str) -> list[str]:
     """Candidate features left after VIF pruning (threshold 5, at most 15 drops)."""
     def build():
-        rows = modelling_rows(spark, folder)
-        names = features.feature_names(rows)
+        rows = candidate_rows(spark, folder)
+        names = [n for n in features.feature_names(rows) if n != "log_price"]
         g = collinearity.gram_matrix(rows, names)
         return [f for f, dropped, _, _ in collinearity.prune_order(g, names) if not dropped]
     return _memo(spark, folder, "pruned", build)
@@ -316,7 +325,7 @@ def pruned_features(spark: SparkSession, folder: str) -> list[str]:
 
 def _importances(spark: SparkSession, folder: str) -> DataFrame:
     def build():
-        rows = features.derived_ratios(modelling_rows(spark, folder))
+        rows = candidate_rows(spark, folder)
         train = rows.where(F.col("month") < F.lit(SELECTION_CUTOFF))
         return forest.forest_importance(train, pruned_features(spark, folder), "log_price").cache()
     return _memo(spark, folder, "importances", build)
@@ -339,7 +348,7 @@ def select_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def forest_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Refit the forest on the selected scaled features; holdout RMSE and MAPE in log-price space."""
-    rows = features.derived_ratios(modelling_rows(spark, folder))
+    rows = candidate_rows(spark, folder)
     sel = selected_features(spark, folder)
     scaled = forecasting.scale_wide(rows, sel, SELECTION_CUTOFF)
     train = scaled.where(F.col("month") < F.lit(SELECTION_CUTOFF))
@@ -353,19 +362,17 @@ def engineer_features(spark: SparkSession, folder: str) -> DataFrame:
     The scaled table has market, month, price and ``<feature>_scaled`` for every
     selected feature in name order, z-scored with the training rows' statistics.
     """
-    rows = modelling_rows(spark, folder)
+    rows = candidate_rows(spark, folder)
     pruned = pruned_features(spark, folder)
     sel = selected_features(spark, folder)
     scaled = forecasting.scale_wide(rows, sel, SELECTION_CUTOFF).select(
         "market", "month", "price", *[F.col(c).alias(f"{c}_scaled") for c in sel])
     root = run_folder(spark, "features")
-    if root is not None:
-        feature_frame(spark, folder).write.mode("overwrite").parquet(f"{root}/full")
-        rows.select("market", "month", "price", *pruned).write.mode("overwrite").parquet(f"{root}/pruned")
-        rows.select("market", "month", "price", *sel).write.mode("overwrite").parquet(f"{root}/selected")
-        scaled.write.mode("overwrite").parquet(f"{root}/scaled")
-        return spark.read.parquet(f"{root}/scaled")
-    return scaled
+    features.derived_ratios(feature_frame(spark, folder)).write.parquet(f"{root}/full")
+    rows.select("market", "month", "price", *pruned).write.parquet(f"{root}/pruned")
+    rows.select("market", "month", "price", *sel).write.parquet(f"{root}/selected")
+    scaled.write.parquet(f"{root}/scaled")
+    return spark.read.parquet(f"{root}/scaled")
 
 
 def attach_model_params(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,7 +381,7 @@ def attach_model_params(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _eligible_rows(spark: SparkSession, folder: str, cutoff: dt.date = forecasting.HOLDOUT_CUTOFF) -> DataFrame:
-    rows = modelling_rows(spark, folder)
+    rows = candidate_rows(spark, folder)
     ok = features.time_split(rows, cutoff).where("eligible").select("market")
     return rows.join(ok, ["market"], "left_semi")
 
@@ -417,14 +424,14 @@ def random_walk_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _holdout_predictions(spark: SparkSession, folder: str, scenarios, options: dict,
-                         future: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+                         future: bool = False, cutoff: dt.date = forecasting.HOLDOUT_CUTOFF) -> tuple[DataFrame, DataFrame, DataFrame]:
     rows = _eligible_rows(spark, folder)
     sel = selected_features(spark, folder)
-    mf = forecasting.model_frame(rows, sel, forecasting.HOLDOUT_CUTOFF)
+    mf = forecasting.model_frame(rows, sel, cutoff)
     fut = None
     if future:
         fut = features.future_frame(mf).withColumnRenamed("future_month", "month").drop("source_month")
-    frame = forecasting.holdout_frame(mf, sel, forecasting.HOLDOUT_CUTOFF, scenarios, fut)
+    frame = forecasting.holdout_frame(mf, sel, cutoff, scenarios, fut)
     params = forecasting.attach_model_params(rows, Tables(spark, folder).model_settings)
     preds = forecasting.run_models(frame, params, options)
     actuals = rows.where(F.col("month") >= F.lit(forecasting.HOLDOUT_CUTOFF)).select(
@@ -472,10 +479,15 @@ def scenario_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_ahead(spark: SparkSession, folder: str, scenario: str = "baseline",
-                   overrides: dict | None = None) -> DataFrame:
-    """Twelve-month-ahead ensemble forecast per market under a scenario, with its holdout metrics."""
+                   overrides: dict | None = None, refit: bool = True) -> DataFrame:
+    """Twelve-month-ahead ensemble forecast per market under a scenario, with its holdout metrics.
+
+    The forecast is fitted on every known month; without ``refit`` it keeps to the months
+    before the holdout.  The metrics always come from a fit on the months before 2024.
+    """
+    cutoff = dt.date(SPAN_END.year + 1, 1, 1) if refit else forecasting.HOLDOUT_CUTOFF
     table = forecasting.scenario_table(spark, [scenario], overrides)
-    preds, params, actuals = _holdout_predictions(spark, folder, table, {}, future=True)
+    preds, params, actuals = _holdout_predictions(spark, folder, table, {}, future=True, cutoff=cutoff)
     wide = forecasting.blend(forecasting.widen(preds), params)
     hold, _, act = _holdout_predictions(spark, folder, [("baseline", {})], {})
     hw = forecasting.blend(forecasting.widen(hold), params)
@@ -488,7 +500,7 @@ def forecast_ahead(spark: SparkSession, folder: str, scenario: str = "baseline",
 
 def backtest(spark: SparkSession, folder: str, min_train: int = 48, horizon: int = 1) -> DataFrame:
     """Walk-forward backtest: refit at every origin, blend, and pool ensemble metrics per market."""
-    rows = modelling_rows(spark, folder)
+    rows = candidate_rows(spark, folder)
     sel = selected_features(spark, folder)
     mf = forecasting.model_frame(rows, sel, forecasting.HOLDOUT_CUTOFF)
     folds = features.expanding_folds(rows, min_train, horizon)

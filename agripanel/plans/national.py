@@ -72,17 +72,17 @@ def build_support_prices(schedule_ordered: DataFrame, offset_months: int = 12, s
                          end: dt.date = NATIONAL_END) -> DataFrame:
     """Monthly support prices from the seasonal schedule by a backward as-of lookup.
 
-    ``schedule_ordered`` carries the file position (``file_row``); a repeated
+    ``schedule_ordered`` carries the file position (``file_path``, ``file_row``); a repeated
     season keeps its last row.  Season 'YYYY-YY' applies from January YYYY plus
     ``offset_months``.
     """
     sched = schedule_ordered.groupBy("season").agg(
-        F.max_by(F.struct("soybean", "rapeseed"), "file_row").alias("v"))
-    sched = sched.select(season_start("season", offset_months).alias("month"),
+        F.max_by(F.struct("soybean", "rapeseed"), F.struct("file_path", "file_row")).alias("v"))
+    sched = sched.select("season", season_start("season", offset_months).alias("month"),
                          F.col("v.soybean").alias("soybean"), F.col("v.rapeseed").alias("rapeseed"))
     sched = sched.where(F.col("month").isNotNull())
     # Two seasons taking effect the same month: keep the later season label.
-    sched = sched.groupBy("month").agg(F.max_by(F.struct("soybean", "rapeseed"), "month").alias("v")) \
+    sched = sched.groupBy("month").agg(F.max_by(F.struct("soybean", "rapeseed"), "season").alias("v")) \
         .select("month", "v.soybean", "v.rapeseed")
     spark = schedule_ordered.sparkSession
     spine = spark.range(1).select(F.explode(month_sequence(start, end)).alias("month"))

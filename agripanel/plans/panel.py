@@ -13,14 +13,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agripanel.functions.periods import SPAN_END, SPAN_START
 from agripanel.plans import arrivals, national, prices, reports
-from agripanel.session import run_folder
-from agripanel.sources.tables import Tables
+from agripanel.session import run_folder, work_dir
+from agripanel.sources.tables import Tables, folder_version
 
 PANEL_COLUMNS = [
     "market", "state", "month", "price", "prev_month_price", "prev_year_price", "change_mom", "change_yoy",
@@ -121,15 +122,12 @@ def _span_months():
     return out
 
 
-# Written stage tables of this process: (application id, folder and stage) -> path or cached frame.
-_PANEL_RUNS: dict[tuple[str, str], object] = {}
+# Stage tables that this application has written: (application, folder, its version, stage) -> path.
+_WRITTEN: dict[tuple, str] = {}
 
 
-def _reuse(spark: SparkSession, key):
-    v = _PANEL_RUNS.get(key)
-    if v is None:
-        return None
-    return spark.read.parquet(v) if isinstance(v, str) else v
+def _stage_key(spark: SparkSession, folder: str, name: str) -> tuple:
+    return spark.sparkContext.applicationId, folder, folder_version(spark, folder), name
 
 
 def build_panel(spark: SparkSession, folder: str, write_sources: bool = True) -> DataFrame:
@@ -137,16 +135,15 @@ def build_panel(spark: SparkSession, folder: str, write_sources: bool = True) ->
 
     Each cleaned source and the panel are written under a fresh run folder in the
     shared work folder.  The job fails when a key repeats or the row count is not
-    markets x months.  Within one application a folder's panel is built once and
-    then re-read from its written table.
+    markets x months.  Within one application the panel is read again from its written
+    table until a file in ``folder`` changes.
     """
-    key = (spark.sparkContext.applicationId, folder)
-    done = _reuse(spark, key)
-    if done is not None:
-        return done
+    key = _stage_key(spark, folder, "panel")
+    if key in _WRITTEN:
+        return spark.read.parquet(_WRITTEN[key])
     t = Tables(spark, folder)
     root = run_folder(spark, "panel")
-    if write_sources and root is not None:
+    if write_sources:
         # The sources are independent: their jobs are submitted from parallel
         # threads so the scheduler can run small ones side by side.
         builders = source_builders(t)
@@ -160,37 +157,29 @@ def build_panel(spark: SparkSession, folder: str, write_sources: bool = True) ->
     else:
         src = clean_sources(t)
     panel = assemble_panel(src)
-    if root is not None:
-        panel.write.mode("overwrite").parquet(f"{root}/panel")
-        written = spark.read.parquet(f"{root}/panel")
-    else:
-        written = panel.cache()
+    panel.write.parquet(f"{root}/panel")
+    written = spark.read.parquet(f"{root}/panel")
     checks = {r["check_name"]: r for r in panel_checks(written).collect()}
     for name in ("required_columns", "unique_key", "complete_grid"):
         if not checks[name]["passed"]:
             raise PanelCheckError(f"panel check {name} failed: {checks[name]['n_bad']} bad")
-    _PANEL_RUNS[key] = f"{root}/panel" if root is not None else written
+    _WRITTEN[key] = f"{root}/panel"
     return written
 
 
 def stage_table(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
-    """A derived stage table for ``folder``, written once per application to the work folder.
+    """A derived stage table for ``folder``, written to the work folder once for each state of its files.
 
     ``build`` returns the DataFrame to write.  Writing cuts the lineage (long
     window chains otherwise make every later plan re-derive them) and lets later
     jobs of the same application read the stage instead of recomputing it.
     """
-    key = (spark.sparkContext.applicationId, f"{folder}#{name}")
-    done = _reuse(spark, key)
-    if done is not None:
-        return done
-    path = run_folder(spark, name)
-    if path is None:
-        _PANEL_RUNS[key] = build().cache()
-    else:
-        build().write.mode("overwrite").parquet(path)
-        _PANEL_RUNS[key] = path
-    return _reuse(spark, key)
+    key = _stage_key(spark, folder, name)
+    if key not in _WRITTEN:
+        path = run_folder(spark, name)
+        build().write.parquet(path)
+        _WRITTEN[key] = path
+    return spark.read.parquet(_WRITTEN[key])
 
 
 def validate_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,12 +189,18 @@ def validate_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_panel_by_state(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write the panel as one dataset per state and report what each holds, read back from disk."""
+    """Write the panel as one dataset per state and report what each holds, read back from disk.
+
+    By default it goes to one place for each application and ``folder``, where a rewrite
+    replaces the earlier output.  A path given as ``out`` must be new.  Markets spread a
+    large state over eight tasks.
+    """
     panel = build_panel(spark, folder)
-    out = out or run_folder(spark, "panel-by-state")
-    if out is None:
-        raise RuntimeError("no output folder: pass out= or set spark.checkpoint.dir to a shared folder")
-    panel.repartition("state").write.mode("overwrite").partitionBy("state").parquet(out)
+    own = f"{work_dir(spark)}/panel-by-state-{spark.sparkContext.applicationId}-{crc32(folder.encode()):08x}"
+    spread = F.pmod(F.xxhash64("market"), F.lit(8))
+    (panel.repartition("state", spread).write.mode("errorifexists" if out else "overwrite")
+     .partitionBy("state").parquet(out or own))
+    out = out or own
     back = spark.read.parquet(out)
     return back.groupBy("state").agg(F.count(F.lit(1)).alias("n_rows"),
                                      F.count_distinct("market").alias("n_markets"))

@@ -162,7 +162,7 @@ def build_exports(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     """
     good = _export_headers(rows, manifest).where(F.col("n_cells") == EXPORT_WIDTH).select("report_file", "year")
     r = rows.where(F.col("row_no") > 0).join(F.broadcast(good), ["report_file"], "inner")
-    name = trim_unicode(F.col("cells")[0])
+    name = trim_unicode(F.get("cells", F.lit(0)))
     first_year = F.lower(name).isin([m.lower() for m in FISCAL_FIRST_YEAR_MONTHS])
     pairs = []
     for i, n in enumerate(MONTH_NAMES, start=1):
@@ -172,7 +172,7 @@ def build_exports(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     return r.select(
         "report_file", name.alias("month_name"), year.alias("year"),
         safe_month(year, month_no).alias("month"),
-        *[parse_number(F.col("cells")[i + 1]).alias(c) for i, c in enumerate(EXPORT_COLUMNS)],
+        *[parse_number(F.get("cells", F.lit(i + 1))).alias(c) for i, c in enumerate(EXPORT_COLUMNS)],
     )
 
 

@@ -62,12 +62,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, spark: SparkSession, job: str):
+def materialize(df: DataFrame, spark: SparkSession, job: str, by: str | None = None) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back, cutting its lineage.
 
     A lost executor then recomputes from the written table instead of replaying
-    the whole plan.
+    the whole plan.  ``by`` names a column whose every value gets a table of its own.
     """
     path = run_folder(spark, job)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.partitionBy(*[by] if by else []).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(df.columns)

@@ -8,6 +8,7 @@ into it, so wide raw tables cost only what a job uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Raw inputs of the commodity panel and the settings tables the jobs use.
 TABLES = [
@@ -46,6 +47,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
+def folder_version(spark: SparkSession, folder: str) -> int:
+    """A number that changes when any file of the folder's input tables does.
+
+    Only names, sizes and times are read.
+    """
+    files = [table_path(folder, name) for name in TABLES]
+    found = spark.read.format("binaryFile").option("ignoreMissingFiles", True).load(files)
+    return found.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 class Tables:
     """Lazy accessor for the saved tables of one folder: ``Tables(spark, folder).price_quotes``."""
 

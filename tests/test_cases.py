@@ -143,7 +143,7 @@ def test_imports_spread_and_fallback(spark):
 
 def test_support_price_asof(spark):
     sched = spark.createDataFrame([("2019-20", 3710, 1, None), ("2020-21", 3880, 2, None), ("2020-21", 3880, 3, None)],
-                                  "season string, soybean int, file_row int, rapeseed int")
+                                  "season string, soybean int, file_row int, rapeseed int").withColumn("file_path", F.lit("a"))
     out = {r["month"]: r["soybean"] for r in national.build_support_prices(sched, 12, d(2019, 6), d(2021, 6)).collect()}
     assert out[d(2019, 12)] is None and out[d(2020, 1)] == 3710 and out[d(2021, 1)] == 3880
     oct_ = {r["month"]: r["soybean"] for r in national.build_support_prices(sched, 9, d(2020, 9), d(2020, 10)).collect()}
@@ -191,3 +191,44 @@ def test_rainfall_means_round_exact_ties_half_to_even(spark):
     # Means 64.075 and 10.005 are exact ties: half to even gives 64.08 and 10.00; the departure is taken
     # from the unrounded means, 100 * (64.075 - 10.005) / 10.005 = 540.4297...
     assert (got["rain_actual"], got["rain_normal"], got["rain_departure"]) == (64.08, 10.0, 540.43)
+
+
+def test_equal_collinearity_drops_the_smallest_name():
+    from agripanel.operators.collinearity import prune_order
+    rows = np.random.default_rng(0).normal(size=(50, 1))
+    both = np.hstack([rows, rows * 2])
+    order = prune_order(both.T @ both, ["rain_actual_lag1", "rain_actual"])
+    assert [name for name, dropped, _, _ in order if dropped] == ["rain_actual"]
+
+
+def test_moving_average_series_is_recovered():
+    from agripanel.operators.models import fit_predict_arimax
+    noise = np.random.default_rng(1).normal(size=4001)
+    series = 5 + noise[1:] + 0.8 * noise[:-1]
+    got = fit_predict_arimax(series, None, None, 0, 0, 1, 2)
+    assert abs(got[0] - (5 + 0.8 * noise[-1])) < 0.15 and abs(got[1] - 5) < 0.15
+    assert np.isnan(fit_predict_arimax(series[:4], None, None, 2, 1, 2, 3)).all()
+    assert fit_predict_arimax(np.array([3.0]), None, None, 0, 1, 0, 2).tolist() == [3, 3]
+
+
+def test_page_parts_need_the_exact_element_id(spark):
+    from agripanel.sources.pages import TITLE_OPEN
+    rows = [('<span id="period_title">', True), ("<span class=a id=period_title>", True),
+            ('<span data-id="period_title">', False), ('<span id="period_title-old">', False)]
+    got = spark.createDataFrame(rows, "html string, found boolean").select(F.col("html").rlike(TITLE_OPEN), "found").collect()
+    assert all(a == b for a, b in got)
+
+
+def test_changed_input_reaches_the_panel_and_rewrites_replace(spark, data_root, tmp_path):
+    import shutil
+    from agripanel.plans import jobs
+    from agripanel.sources.tables import TABLES
+    for name in TABLES:
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
+    first = jobs.build_panel(spark, str(tmp_path)).agg(F.max("support_price")).first()[0]
+    assert jobs.build_panel(spark, str(tmp_path)).agg(F.max("support_price")).first()[0] == first
+    schedule = spark.read.parquet(f"{data_root}/sf0.001/support_schedule.parquet").withColumn("soybean", F.col("soybean") + 10000)
+    schedule.toPandas().astype({"soybean": "Int32"}).to_parquet(tmp_path / "support_schedule.parquet")
+    assert jobs.build_panel(spark, str(tmp_path)).agg(F.max("support_price")).first()[0] == first + 10000
+    once = sorted(jobs.write_panel_by_state(spark, str(tmp_path)).collect())
+    assert sorted(jobs.write_panel_by_state(spark, str(tmp_path)).collect()) == once
