@@ -207,6 +207,8 @@ def test_moving_average_series_is_recovered():
     series = 5 + noise[1:] + 0.8 * noise[:-1]
     got = fit_predict_arimax(series, None, None, 0, 0, 1, 2)
     assert abs(got[0] - (5 + 0.8 * noise[-1])) < 0.15 and abs(got[1] - 5) < 0.15
+    growing = 1.3 ** np.arange(20.0)
+    assert np.isfinite(growing).all() and fit_predict_arimax(growing, None, None, 1, 0, 0, 40)[-1] < 2 * growing[-1]
     assert np.isnan(fit_predict_arimax(series[:4], None, None, 2, 1, 2, 3)).all()
     assert fit_predict_arimax(np.array([3.0]), None, None, 0, 1, 0, 2).tolist() == [3, 3]
 
