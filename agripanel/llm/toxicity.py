@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Bounds of the training sample: toxic examples and unlabelled texts.
-TOXIC_EXAMPLES = 4000
-UNLABELLED_TEXTS = 12000
+TOXIC_EXAMPLES = 2000
+UNLABELLED_TEXTS = 4000
 FEATURES = 256
 # Words whose features a worker keeps; beyond it the table starts afresh.
 KEPT_WORDS = 500_000
@@ -121,7 +121,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, toxic_examples: int = TOX
     sample = pick(known, toxic_examples, 1).unionByName(pick(others, unlabelled_texts, 0))
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # bounded by the two parameters
             .select("_kind", keys("text").alias("keys"))).toPandas()
-    by_kind = lambda k: [np.asarray(x, "int64") for x in rows.loc[rows["_kind"] == k, "keys"]]
+    by_kind = lambda k: [np.asarray(x, "uint32") for x in rows.loc[rows["_kind"] == k, "keys"]]
     return fit_positive_unlabelled(by_kind(1), by_kind(0), float(prior))
 
 
