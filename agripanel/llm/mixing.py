@@ -94,7 +94,8 @@ def mix_sources(docs: DataFrame, levels: list[Column], budget: int | None = None
 
     def chosen(rows: DataFrame, keep: list[Column]) -> DataFrame:
         fits = F.coalesce(order <= F.col("last"), F.lit(False)).cast("int")
-        return (rows.join(leaves, "path").withColumn("times", F.col("epochs") + fits).where("times > 0")
+        # The tree's leaves have passed through the driver above, so they fit every executor.
+        return (rows.join(F.broadcast(leaves), "path").withColumn("times", F.col("epochs") + fits).where("times > 0")
                 .select(*keep, F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("epoch")))
 
     whole = docs.select(F.struct("*").alias("row"), "doc_id", path.alias("path"))
