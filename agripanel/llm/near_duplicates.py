@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,8 @@ BANDS = 10
 BAND_HASHES = 2
 HASHES = 2 * BANDS * BAND_HASHES
 FACTORS = np.random.default_rng(1).integers(0, 2**31, HASHES, "uint32") * np.uint32(2) + np.uint32(1)
+# Bits in the outline of a shingle set, in words of 64.
+OUTLINE_WORDS = 16
 # Size of the bitmap that tells which documents are candidates: words of 64 bits.
 FILTER_WORDS = 1 << 15
 
@@ -59,13 +61,23 @@ def bands(hashes: np.ndarray) -> np.ndarray:
     return least.view("int64")
 
 
+def outline(hashes: np.ndarray) -> np.ndarray:
+    """A bit for each slot that an odd number of the shingles falls into.
+
+    Every bit in which two outlines differ takes a shingle that only one of the sets has.
+    """
+    slots = (hashes % np.uint64(64 * OUTLINE_WORDS)).astype("int64")
+    return np.packbits(np.bincount(slots, minlength=64 * OUTLINE_WORDS).astype("uint8") & 1).view("int64")
+
+
 def signatures(texts: pd.Series) -> pd.DataFrame:
-    """Set size, digest and bands of each text; the last two are null for texts without words."""
+    """Set size, digest, bands and outline of each text; all but the size are null for texts without words."""
     rows = []
     for text in texts:
         hashes = shingles(text)
-        rows.append((len(hashes), xxh3_128_digest(hashes.tobytes()), bands(hashes)) if len(hashes) else (0, None, None))
-    return pd.DataFrame(rows, columns=["n_shingles", "digest", "bands"])
+        rows.append((len(hashes), xxh3_128_digest(hashes.tobytes()), bands(hashes), outline(hashes))
+                    if len(hashes) else (0, None, None, None))
+    return pd.DataFrame(rows, columns=["n_shingles", "digest", "bands", "outline"])
 
 
 def texts_similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -85,6 +97,13 @@ def _may_link(a: str, b: str) -> Column:
     return 100 * most >= LEAST_SIMILAR * (F.col(f"{a}_size") + F.col(f"{b}_size") - most)
 
 
+def _outlines_allow(a: str, b: str) -> Column:
+    """Whether two sets can be similar, given in how many bits their outlines differ."""
+    differ = [F.bit_count(F.col(f"{a}_outline")[i].bitwiseXOR(F.col(f"{b}_outline")[i])) for i in range(OUTLINE_WORDS)]
+    apart = reduce(Column.__add__, differ)
+    return (100 + LEAST_SIMILAR) * apart <= (100 - LEAST_SIMILAR) * (F.col(f"{a}_size") + F.col(f"{b}_size"))
+
+
 def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``id`` and ``text`` of the documents in ``ids``, and of few others.
 
@@ -129,19 +148,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
        two sets bounds their similarity, and pairs that cannot reach the least are dropped;
        so documents that just share a passage cost no comparison.  Under each key, every
        class is compared with the one that has the fewest shingles of its own.  Classes that
-       are then still in another component are compared with all others under the key.  A
-       large group of copies costs about one comparison a member, and no link is left out.
+       are then still in another component are held against all others under the key, and
+       compared if their outlines differ in few enough bits.  A large group of copies costs
+       about one comparison a member, and no link is left out.
     4. Links count only if the full sets of both whole texts are similar.
 
     Returns for every row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id``
     reached) and ``kept``.  Texts that are null or have no words are linked with nothing.  Rows
     with a null ``doc_id`` are compared with nothing and kept, with a null component.
     """
-    signature = F.pandas_udf(signatures, "n_shingles long, digest binary, bands array<long>")
+    signature = F.pandas_udf(signatures, "n_shingles long, digest binary, bands array<long>, outline array<long>")
     sets = cut_lineage(docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*"))
     known = sets.where("doc_id is not null and digest is not null")
     classes = cut_lineage(known.groupBy("digest").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")))
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"),
+        F.first("bands").alias("bands"), F.first("outline").alias("outline")))
 
     single = classes.select("node", "size", F.posexplode("bands").alias("place", "band"))
     single = single.select("node", "size", F.xxhash64("place", "band").alias("key"))
@@ -164,12 +185,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = cut_lineage(_verified(members.where("a <> b").where(_may_link("a", "b")).select("a", "b").distinct(), docs))
     groups = components(links)
 
-    label = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_in"))
-    members = (members.join(label("a"), "a", "left").join(label("b"), "b", "left")
-               .withColumns({"a_in": F.coalesce("a_in", "a"), "b_in": F.coalesce("b_in", "b")}))
-    members = cut_lineage(members.select("key", "a", "a_size", "a_common", "a_in", (F.col("a_in") != F.col("b_in")).alias("apart")))
-    others = members.select("key", *[F.col(f"a{c}").alias(f"b{c}") for c in ("", "_size", "_common", "_in")], F.col("apart").alias("b_apart"))
-    rest = (members.where("apart").join(others, "key").where("a_in <> b_in and (not b_apart or a < b)").where(_may_link("a", "b"))
+    placed = (met.join(classes.select("node", "outline"), "node").join(groups, "node", "left")
+              .select("node", "outline", F.coalesce("component", "node").alias("in")))
+    members = (members.join(placed.select(F.col("node").alias("a"), F.col("in").alias("a_in"), F.col("outline").alias("a_outline")), "a")
+               .join(placed.select(F.col("node").alias("b"), F.col("in").alias("b_in")), "b"))
+    parts = ("", "_size", "_common", "_in", "_outline")
+    members = cut_lineage(members.select("key", *[f"a{c}" for c in parts], (F.col("a") == F.col("b")).alias("centre"),
+                                         (F.col("a_in") != F.col("b_in")).alias("apart"))).where("not centre")
+    others = members.select("key", *[F.col(f"a{c}").alias(f"b{c}") for c in parts], F.col("apart").alias("b_apart"))
+    rest = (members.where("apart").join(others, "key").where("a_in <> b_in and (not b_apart or a < b)")
+            .where(_may_link("a", "b")).where(_outlines_allow("a", "b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     groups = components(links.unionByName(_verified(rest, docs)))
 

@@ -82,6 +82,13 @@ def test_near_duplicates_match_all_pairs(spark):
         (i, len(sets[i]), expected[i], expected[i] == i) for i in sets}
 
 
+def test_outlines_differ_in_no_more_bits_than_sets_in_shingles():
+    for i in range(40):
+        a, b = (near_duplicates.shingles(x) for x in (prose(i, 30 * i + 1), edited(prose(i, 30 * i + 1), i, i)))
+        bits = near_duplicates.outline(a) ^ near_duplicates.outline(b)
+        assert np.bitwise_count(bits.view("uint64")).sum() <= len(np.setxor1d(a, b))
+
+
 def test_near_duplicates_of_odd_rows(odd, none):
     got = near_duplicates.near_duplicates(odd)
     assert got.count() == len(odd_rows())
