@@ -91,7 +91,8 @@ def _token_pieces(spark: SparkSession, text: Column, path: str, size: int) -> Co
                         for part in (ids[i:i + 4 * size] for i in range(0, len(ids), 4 * size))])
         return pd.Series(out)
 
-    return pieces(text)
+    # Otherwise Spark also tokenizes every text in a filter of its own, to skip empty arrays.
+    return pieces.asNondeterministic()(text)
 
 
 class OpenBins:
