@@ -65,11 +65,15 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     rows repeated under one ``doc_id`` count as one document.
     """
     table = template_table(docs.sparkSession, templates, least)
-    anchors = F.array(*[F.lit(a) for a in sorted({r["anchor"] for r in table.select("anchor").collect()})])
+    words = sorted({r["anchor"] for r in table.select("anchor").collect()})
+    anchors = F.array(*[F.lit(a) for a in words])
+    # An anchor as a whole word; found before any cutting, which most text is thus spared.
+    anchored = lambda text: F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(words)})(?![\p{{L}}\p{{N}}])")
     passages = F.concat(F.split("text", "\n"), F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda x: x.contains("\n")))
-    cut = (docs.select("doc_id", F.explode(passages).alias("passage"))
+    # The outer form keeps Spark from splitting every text once more to skip empty arrays; a null passage has no anchor.
+    cut = (docs.where(anchored("text")).select("doc_id", F.explode_outer(passages).alias("passage"))
+           .where(anchored("passage"))
            .select("doc_id", F.split(F.lower("passage"), r"[^\p{L}\p{N}]+").alias("words"))
-           .where(F.arrays_overlap("words", anchors))
            .select("doc_id", F.filter("words", lambda w: w != "").alias("words")))
     near = cut.select("doc_id", "words", F.explode(F.array_intersect("words", anchors)).alias("anchor"))
     both = near.join(F.broadcast(table), "anchor")  # as large as the templates
