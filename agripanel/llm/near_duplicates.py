@@ -129,7 +129,8 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _own_shingles(ids: DataFrame, docs: DataFrame) -> DataFrame:
     """How many shingles each document in ``ids`` shares with none of the others there."""
-    hashes = F.pandas_udf(lambda texts: pd.Series([shingles(x).view("int64") for x in texts]), "array<long>")
+    # Otherwise Spark also hashes every text in a filter of its own, below the joins, to skip empty arrays.
+    hashes = F.pandas_udf(lambda texts: pd.Series([shingles(x).view("int64") for x in texts]), "array<long>").asNondeterministic()
     texts = _texts(docs, ids.select(F.col("node").alias("id")))
     found = texts.join(ids, texts["id"] == ids["node"]).select("node", hashes("text").alias("hashes"))
     return (found.select("node", F.explode("hashes").alias("hash"))
