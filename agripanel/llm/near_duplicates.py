@@ -186,8 +186,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = cut_lineage(_verified(members.where("a <> b").where(_may_link("a", "b")).select("a", "b").distinct(), docs))
     groups = components(links)
 
-    placed = (met.join(classes.select("node", "outline"), "node").join(groups, "node", "left")
-              .select("node", "outline", F.coalesce("component", "node").alias("in")))
+    # As a saved table it lets Spark split the join on ``b``, where one class can be the centre of very many.
+    placed = cut_lineage(met.join(classes.select("node", "outline"), "node").join(groups, "node", "left")
+                         .select("node", "outline", F.coalesce("component", "node").alias("in")))
     members = (members.join(placed.select(F.col("node").alias("a"), F.col("in").alias("a_in"), F.col("outline").alias("a_outline")), "a")
                .join(placed.select(F.col("node").alias("b"), F.col("in").alias("b_in")), "b"))
     parts = ("", "_size", "_common", "_in", "_outline")
