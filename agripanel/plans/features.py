@@ -163,25 +163,43 @@ def to_long(df: DataFrame, features: list[str], keys=(KEY, MONTH), value: str =
 
 
 def standardize(rows: DataFrame, features: list[str], cutoff: dt.date = SCALE_CUTOFF) -> DataFrame:
-    """Long z-scores from the training rows' global mean and population deviation (0 deviation -> 1)."""
-    long = to_long(rows, features).withColumn("value", F.coalesce("value", F.lit(0.0)))
+    """Long z-scores from the training rows' global mean and population deviation (0 deviation -> 1).
+
+    One aggregation over the wide rows yields all statistics, a row per feature.
+    """
+    wide = rows.select(KEY, MONTH, *[_number(f).alias(f) for f in features])
     train = F.col(MONTH) < F.lit(cutoff)
-    stats = long.groupBy("feature").agg(
-        F.avg(F.when(train, F.col("value"))).alias("m"), F.stddev_pop(F.when(train, F.col("value"))).alias("s"))
-    stats = stats.withColumn("s", F.when(F.col("s") == 0, F.lit(1.0)).otherwise(F.col("s")))
-    out = long.join(F.broadcast(stats), ["feature"], "left")
+    stats = wide.agg(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.avg(F.when(train, F.col(f))).alias("m"),
+                 F.stddev_pop(F.when(train, F.col(f))).alias("s")) for f in features]).alias("_all"))
+    stats = stats.select(F.inline("_all")).withColumn("s", F.when(F.col("s") == 0, F.lit(1.0)).otherwise(F.col("s")))
+    out = to_long(wide, features).join(F.broadcast(stats), ["feature"], "left")
     return out.select(KEY, MONTH, "feature", ((F.col("value") - F.col("m")) / F.col("s")).alias("value_scaled"))
 
 
+def _number(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+
+
+def _long_with_stats(rows: DataFrame, features: list[str], key: str, value, **stats) -> DataFrame:
+    """Long rows with statistics of their key's whole series, taken before unpivoting.
+
+    Only the wide rows are shuffled, once, by key.
+    """
+    w = Window.partitionBy(key)
+    wide = rows.select(key, MONTH, *[
+        F.struct(F.lit(f).alias("feature"), value(f).alias("value"), *[fn(value(f)).over(w).alias(n) for n, fn in stats.items()])
+        .alias(f) for f in features])
+    return wide.select(key, MONTH, F.inline(F.array(*features)))
+
+
 def standardize_by_key(rows: DataFrame, features: list[str], cutoff: dt.date = MODEL_CUTOFF,
                        key: str = KEY) -> DataFrame:
     """Long z-scores per key from that key's training rows, with the mean and deviation used."""
-    long = to_long(rows, features, keys=(key, MONTH)).withColumn("value", F.coalesce("value", F.lit(0.0)))
-    w = Window.partitionBy(key, "feature")
     train = F.col(MONTH) < F.lit(cutoff)
-    m = F.avg(F.when(train, F.col("value"))).over(w)
-    s = F.stddev_pop(F.when(train, F.col("value"))).over(w)
-    out = long.withColumns({"train_mean": m, "train_sd": F.when(s == 0, F.lit(1.0)).otherwise(s)})
+    out = _long_with_stats(rows, features, key, _number, train_mean=lambda v: F.avg(F.when(train, v)),
+                           train_sd=lambda v: F.stddev_pop(F.when(train, v)))
+    out = out.withColumn("train_sd", F.when(F.col("train_sd") == 0, F.lit(1.0)).otherwise(F.col("train_sd")))
     return out.select(key, MONTH, "feature",
                       ((F.col("value") - F.col("train_mean")) / F.col("train_sd")).alias("value_scaled"),
                       "train_mean", "train_sd")
@@ -189,11 +207,9 @@ def standardize_by_key(rows: DataFrame, features: list[str], cutoff: dt.date = M
 
 def minmax_by_key(rows: DataFrame, features: list[str], key: str = KEY) -> DataFrame:
     """Long min-max scaling of each key's whole series to [0, 1]; a constant series gives 0."""
-    long = to_long(rows, features, keys=(key, MONTH))
-    w = Window.partitionBy(key, "feature")
-    lo, hi = F.min("value").over(w), F.max("value").over(w)
-    scaled = F.when(hi == lo, F.lit(0.0)).otherwise((F.col("value") - lo) / (hi - lo))
-    return long.select(key, MONTH, "feature", scaled.alias("value_scaled"))
+    out = _long_with_stats(rows, features, key, lambda f: F.col(f).cast("double"), lo=F.min, hi=F.max)
+    scaled = F.when(F.col("hi") == F.col("lo"), F.lit(0.0)).otherwise((F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo")))
+    return out.select(key, MONTH, "feature", scaled.alias("value_scaled"))
 
 
 def time_split(rows: DataFrame, cutoff: dt.date = MODEL_CUTOFF, min_train: int = 10, min_test: int = 1,
@@ -224,6 +240,18 @@ def expanding_folds(rows: DataFrame, min_train: int = 48, horizon: int = 1, key:
     return train.unionByName(test).select(key, F.col("fold").cast("int").alias("fold"), MONTH, "role")
 
 
+def expand_folds(rows: DataFrame, min_train: int = 48, horizon: int = 1, key: str = KEY) -> DataFrame:
+    """Each row once per walk-forward fold it belongs to, with ``fold`` and ``role`` ('train' or 'score').
+
+    Rows that already lie together by key are copied in place, without a shuffle.
+    """
+    last = F.count(F.lit(1)).over(Window.partitionBy(key)) - horizon
+    r = rows.withColumns({"_r": F.row_number().over(_w(key)), "_last": last}).where(F.col("_last") >= min_train)
+    first = F.greatest(F.col("_r") - horizon, F.lit(min_train))
+    out = r.select("*", F.explode(F.sequence(first.cast("int"), F.col("_last").cast("int"))).alias("fold"))
+    return out.withColumn("role", F.when(F.col("_r") <= F.col("fold"), "train").otherwise("score")).drop("_r", "_last")
+
+
 def future_frame(rows: DataFrame, horizon: int = 12, keep: int = 12, key: str = KEY) -> DataFrame:
     """Each key's last ``keep`` rows re-dated ``horizon`` months ahead, values unchanged."""
     w = Window.partitionBy(key).orderBy(F.col(MONTH).desc())

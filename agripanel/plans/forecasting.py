@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agripanel.operators.models import MODELS, PREDICTION_SCHEMA, fit_partition
+from agripanel.plans.features import expand_folds
 
 KEY, MONTH = "market", "month"
 HOLDOUT_CUTOFF = dt.date(2024, 1, 1)
@@ -201,11 +202,13 @@ def _with_scenarios(score: DataFrame, features: list[str], scenarios) -> DataFra
     }).drop("_s")
 
 
-def run_models(frame: DataFrame, params: DataFrame, options: dict) -> DataFrame:
+def run_models(frame: DataFrame, params: DataFrame, options: dict,
+               walk_forward: tuple[int, int] | None = None) -> DataFrame:
     """Fit every (market, fold) series and score its rows; long predictions per model.
 
     ``frame`` has market, fold, role ('train' or 'score'), scenario, month, price,
-    x and exog.
+    x and exog.  With ``walk_forward`` (least training rows, horizon) it has neither fold nor
+    role: each series is shuffled once, and its folds are cut where it arrives.
 
     Series are hash-partitioned on (market, fold) and sorted within each
     partition, so a task reads whole series one after another; it fits them in
@@ -213,10 +216,12 @@ def run_models(frame: DataFrame, params: DataFrame, options: dict) -> DataFrame:
     group), which bounds a task's memory whatever its partition holds.
     """
     spark = frame.sparkSession
-    j = frame.select(KEY, "fold", "role", "scenario", MONTH, "price", "x", "exog").join(params, [KEY], "inner")
+    placed = [] if walk_forward else ["fold", "role"]
+    j = frame.select(KEY, *placed, "scenario", MONTH, "price", "x", "exog").join(params, [KEY], "inner")
     # Four partitions per task slot: fits cost unequal CPU time, and smaller tasks even out the tail.
     n = max(spark.sparkContext.defaultParallelism * 4, 8)
-    j = j.repartition(n, KEY, "fold").sortWithinPartitions(KEY, "fold")
+    j = expand_folds(j.repartition(n, KEY), *walk_forward) if walk_forward else j.repartition(n, KEY, "fold")
+    j = j.sortWithinPartitions(KEY, "fold")
     opts = dict(options)
     per_fit = int(opts.pop("series_per_fit", 64))
     return j.mapInPandas(lambda it: fit_partition(it, opts, per_fit), PREDICTION_SCHEMA)

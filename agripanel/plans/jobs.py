@@ -376,8 +376,10 @@ def engineer_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_model_params(spark: SparkSession, folder: str) -> DataFrame:
+    """Blend weights and model settings of every market with a soybean price series."""
     t = Tables(spark, folder)
-    return forecasting.attach_model_params(clean_target_prices(spark, folder), t.model_settings)
+    markets = prices.kept_quotes(t.price_quotes, t.state_aliases, [prices.TARGET_COMMODITY])
+    return forecasting.attach_model_params(markets, t.model_settings)
 
 
 def _eligible_rows(spark: SparkSession, folder: str, cutoff: dt.date = forecasting.HOLDOUT_CUTOFF) -> DataFrame:
@@ -503,17 +505,14 @@ def backtest(spark: SparkSession, folder: str, min_train: int = 48, horizon: int
     rows = candidate_rows(spark, folder)
     sel = selected_features(spark, folder)
     mf = forecasting.model_frame(rows, sel, forecasting.HOLDOUT_CUTOFF)
-    folds = features.expanding_folds(rows, min_train, horizon)
-    j = folds.join(mf, ["market", "month"], "inner")
-    frame = j.select("market", "fold", F.when(F.col("role") == "train", "train").otherwise("score").alias("role"),
-                     F.lit("baseline").alias("scenario"), "month", "price", "x", "exog")
+    frame = mf.withColumn("scenario", F.lit("baseline"))
     params = forecasting.attach_model_params(rows, Tables(spark, folder).model_settings)
-    preds = forecasting.run_models(frame, params, {"minmax_x": True, "arima_exog": False})
+    preds = forecasting.run_models(frame, params, {"minmax_x": True, "arima_exog": False}, (min_train, horizon))
     wide = forecasting.blend(forecasting.widen(preds), params)
     actuals = rows.select("market", "month", F.col("price").alias("actual"))
     e = wide.join(actuals, ["market", "month"]).withColumnRenamed("ensemble", "prediction")
     m = forecasting.forecast_metrics(e)
-    n = folds.groupBy("market").agg(F.count_distinct("fold").alias("n_folds"))
+    n = rows.groupBy("market").agg((F.count(F.lit(1)) - horizon - min_train + 1).alias("n_folds")).where("n_folds > 0")
     return n.join(m, ["market"], "inner").select("market", "n_folds", "rmse", "mae", "mape", "r2")
 
 

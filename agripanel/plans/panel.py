@@ -91,25 +91,23 @@ def panel_checks(panel: DataFrame, n_months: int | None = None) -> DataFrame:
     spark = panel.sparkSession
     missing = [c for c in PANEL_COLUMNS if c not in panel.columns]
     n_span = n_months or len(_span_months())
-    keyed = panel.groupBy("market", "month").agg(F.count(F.lit(1)).alias("_n"))
-    dup = keyed.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("dup_rows"),
-                    F.count_distinct("market").alias("markets"), F.count_distinct("month").alias("months"),
-                    F.count(F.lit(1)).alias("cells"),
-                    F.count_distinct(F.when(F.col("month").between(F.lit(SPAN_START), F.lit(SPAN_END)),
-                                            F.col("month"))).alias("span_months"))
-    tot = panel.agg(F.count(F.lit(1)).alias("rows"),
-                    (F.count(F.lit(1)) - F.count("price")).alias("null_price") if "price" in panel.columns
-                    else F.lit(0).alias("null_price"))
-    d = dup.first()
-    t_ = tot.first()
+    unpriced = F.count(F.lit(1)) - F.count("price") if "price" in panel.columns else F.lit(0)
+    keyed = panel.groupBy("market", "month").agg(F.count(F.lit(1)).alias("_n"), unpriced.alias("_unpriced"))
+    d = keyed.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("dup_rows"),
+                  F.count_distinct("market").alias("markets"), F.count_distinct("month").alias("months"),
+                  F.count(F.lit(1)).alias("cells"),
+                  F.count_distinct(F.when(F.col("month").between(F.lit(SPAN_START), F.lit(SPAN_END)),
+                                          F.col("month"))).alias("span_months"),
+                  F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+                  F.coalesce(F.sum("_unpriced"), F.lit(0)).alias("null_price")).first()
     expected_cells = d["markets"] * max(d["months"], n_span)
     missing_cells = expected_cells - d["cells"]
-    complete = (t_["rows"] == d["markets"] * d["months"]) and d["span_months"] == n_span and missing_cells == 0
+    complete = (d["rows"] == d["markets"] * d["months"]) and d["span_months"] == n_span and missing_cells == 0
     rows = [
         ("required_columns", not missing, len(missing)),
         ("unique_key", d["dup_rows"] == 0, int(d["dup_rows"])),
         ("complete_grid", bool(complete), int(max(missing_cells, 0))),
-        ("target_present", t_["null_price"] == 0, int(t_["null_price"])),
+        ("target_present", d["null_price"] == 0, int(d["null_price"])),
     ]
     return spark.createDataFrame(rows, "check_name string, passed boolean, n_bad bigint")
 
@@ -206,7 +204,6 @@ def write_panel_by_state(spark: SparkSession, folder: str, out: str | None = Non
                                      F.count_distinct("market").alias("n_markets"))
 
 
-
 def _reference_panel_sql() -> str:
     from agripanel.plans.arrivals import CLEAN_ARRIVALS_SQL
     from agripanel.plans.national import BUILD_CROP_STATS_SQL, BUILD_IMPORTS_SQL, BUILD_SUPPORT_PRICES_SQL
