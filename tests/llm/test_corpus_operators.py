@@ -246,6 +246,18 @@ def test_toxicity_of_held_out_documents(spark):
     assert toxicity.score_toxicity(docs.limit(0), labels.limit(0)).count() == 0
 
 
+def test_copies_of_a_toxic_text_do_not_crowd_out_other_insults(spark):
+    pick = random.Random(9)
+    copied = " ".join("".join(pick.choice("bdfgklmnprstv") + pick.choice("aeiou") for _ in range(4)) for _ in range(300))
+    # Made-up insults in every tenth text, and one made-up toxic text over and over.
+    rows = [(i, prose(i, 40) + (" zonkhead glurp" if i % 10 == 0 else "")) for i in range(1500)]
+    rows += [(i, copied) for i in range(2000, 3500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i >= 2000 or i % 10 == 0)) for i, _ in rows if i % 3], "doc_id long, toxic int")
+    got = toxicity.score_toxicity(docs, labels).where("held_out and doc_id < 2000").collect()
+    assert np.mean([r.predicted == (r.doc_id % 10 == 0) for r in got]) > 0.98
+
+
 def test_search_matches_full_products(spark):
     made = np.random.default_rng(2).integers(-2, 3, (300, 8))
     rows = [(i, v.tolist()) for i, v in enumerate(made / 256)]
