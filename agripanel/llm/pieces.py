@@ -21,11 +21,16 @@ class PieceCounter:
     the letters left over after the longest pieces reach, and ``popped`` says how many
     pieces that takes off.  A word is counted in time linear in its length, and no piece is
     ever built.  A word that the vocabulary cannot spell counts as one unknown piece.
+
+    With ``by_bytes`` the vocabulary also has a piece for every byte.  A letter that no piece
+    fits then counts as its UTF-8 bytes, and so does a missing mark of a word's start (an empty
+    piece in ``first``).
     """
 
     START, INNER = 0, 1
 
-    def __init__(self, first: list[str], later: list[str]):
+    def __init__(self, first: list[str], later: list[str], by_bytes: bool = False):
+        self.by_bytes = by_bytes
         self.next: list[dict[str, int]] = [{}, {}]
         ends = set()
         for root, pieces in ((self.START, first), (self.INNER, later)):
@@ -37,8 +42,14 @@ class PieceCounter:
                         self.next.append({})
                     node = self.next[node][letter]
                 ends.add(node)
+        if by_bytes:
+            for letter in sorted({x for piece in [*first, *later] for x in piece} - set(self.next[self.INNER])):
+                self.next[self.INNER][letter] = len(self.next)
+                self.next.append({})
         self.fail: list[int | None] = [None] * len(self.next)
         self.popped = [0] * len(self.next)
+        if by_bytes or "" in first:
+            self.fail[self.START], self.popped[self.START] = self.INNER, 1 if "" in first else len("▁".encode())
         queue = deque([self.START, self.INNER])
         while queue:
             parent = queue.popleft()
@@ -47,6 +58,9 @@ class PieceCounter:
                 if node in ends:
                     self.fail[node], self.popped[node] = self.INNER, 1
                     continue
+                if by_bytes and parent == self.INNER:
+                    self.fail[node], self.popped[node] = self.INNER, len(letter.encode())
+                    continue
                 left, popped = self.fail[parent], self.popped[parent]
                 while left is not None and letter not in self.next[left]:
                     popped += self.popped[left]
@@ -65,10 +79,15 @@ class PieceCounter:
         for letter in word:
             while letter not in following[node]:
                 if fail[node] is None:
-                    return 1
+                    break
                 count += popped[node]
                 node = fail[node]
-            node = following[node][letter]
+            if letter in following[node]:
+                node = following[node][letter]
+            elif self.by_bytes:
+                count += len(letter.encode())
+            else:
+                return 1
         while node != self.INNER:
             if fail[node] is None:
                 return 1
@@ -87,14 +106,17 @@ class PieceCounter:
         return sum(map(counts.__getitem__, words))
 
 
-def read_vocabulary(path: str) -> tuple[list[str], list[str]]:
-    """The pieces of a sentencepiece model that start a word, and those that go on in it."""
+def read_vocabulary(path: str) -> tuple[list[str], list[str], bool]:
+    """The pieces of a sentencepiece model that start a word, those that go on in it, and whether it has byte pieces.
+
+    The mark of a word's start is a piece too; it stands among the first ones as an empty text.
+    """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
-    pieces = [model.id_to_piece(i) for i in range(model.vocab_size())
-              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    return [p[1:] for p in pieces if p[0] == "▁"], [p for p in pieces if p[0] != "▁"]
+    ids = range(model.vocab_size())
+    pieces = [model.id_to_piece(i) for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    return [p[1:] for p in pieces if p[0] == "▁"], [p for p in pieces if p[0] != "▁"], any(map(model.is_byte, ids))
 
 
 def piece_count(spark: SparkSession, text: Column, vocabulary: str | None = None) -> Column:

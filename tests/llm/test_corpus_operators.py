@@ -127,6 +127,27 @@ def test_piece_counts_match_greedy_splitting():
             assert counter.word(word) == longest_match(word, first, later), word
 
 
+def test_letters_without_a_piece_count_as_bytes():
+    pick = random.Random(6)
+    make = lambda n: {"".join(pick.choice("abcé") for _ in range(pick.randrange(1, 6))) for _ in range(n)}
+    for _ in range(30):
+        first, later = make(12), make(12)
+        counter = pieces.PieceCounter(["", *sorted(first)], sorted(later), by_bytes=True)
+        for word in ("".join(pick.choice("abcéß漢") for _ in range(1 + i % 12)) for i in range(200)):
+            count, at = 0, next((e for e in range(len(word), 0, -1) if word[:e] in first), 0)
+            count += 1  # the first piece, or the mark of the word's start alone
+            while at < len(word):
+                end = next((e for e in range(len(word), at, -1) if word[at:e] in later), None)
+                count, at = (count + 1, end) if end else (count + len(word[at].encode()), at + 1)
+            assert counter.word(word) == count, word
+
+
+def test_long_words_in_other_scripts_have_many_pieces():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counter = pieces.PieceCounter(*pieces.read_vocabulary(path))
+    assert counter.word("漢字" * 200) >= 400 and counter.word("ñandú") > 1 and counter.word("the") == 1
+
+
 def test_piece_counts_of_odd_rows(odd, none):
     got = {r.doc_id: r.n_tokens for r in pieces.count_tokens(odd).collect()}
     assert got[1] == got[2] == got[3] == 0 and got[4] == 1 and got[6] > 20000
