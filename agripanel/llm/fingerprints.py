@@ -15,6 +15,8 @@ ANCHORS = [
 ]
 # Stands for a common word, right before the content word that follows it.
 MARK = "\x01"
+# Letters without a common word after which every word starts a chain.
+LONG_STRETCH = 64
 # Sets whose sizes rule out this likeness are not compared.
 LEAST_LIKENESS = 0.2
 
@@ -23,13 +25,18 @@ def signatures(text: Column) -> Column:
     """The distinct chains of two content words that follow a common word, as sorted 32-bit hashes.
 
     Case and punctuation do not count.  The start of a text counts as a common word, so
-    every text with a content word has a chain.  Other texts have their own hash as the only
+    every text with a content word has a chain.  In a long stretch without a common word, and in a
+    text that has none, every word starts a chain, so that texts of any language count as a whole.  Other texts have their own hash as the only
     member, and null or empty ones have none.
     """
     text = F.coalesce(text, F.lit(""))
     word, gap = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}]+"
     marked = F.regexp_replace(F.concat(F.lit("the "), F.lower(text)),
                               rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(ANCHORS)})(?:{gap}|$)", f" {MARK}")
+    stretches = F.split(marked, MARK)  # the first one is what stands before the start
+    every = lambda x: F.regexp_replace(x, r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}])", MARK)
+    marked = F.transform(F.array(stretches), lambda parts: F.array_join(F.transform(
+        parts, lambda x: F.when((F.length(x) > LONG_STRETCH) | (F.size(parts) == 2), every(x)).otherwise(x)), MARK))[0]
     chains = F.regexp_extract_all(marked, F.lit(f"{MARK}(?=({word}(?:{gap}{word})?))"), F.lit(1))
     short = lambda x: F.shiftrightunsigned(F.xxhash64(x), 32)
     found = F.array_sort(F.array_distinct(F.transform(chains, lambda x: short(F.regexp_replace(x, gap, " ")))))

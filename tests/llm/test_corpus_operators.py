@@ -316,15 +316,32 @@ def test_chat_windows_round_trip(spark):
 
 
 def chains(text):
-    """Pairs of content words after a common word, by reading word for word."""
-    out, content, after = set(), [], True
-    for word in re.findall(r"[^\W_]+", text.lower()):
-        if word in fingerprints.ANCHORS:
-            after = True
+    """Pairs of content words after a common word or in a long stretch without one, by reading word for word."""
+    stretches, ends = [[]], []
+    for word in re.finditer(r"[^\W_]+", text.lower()):
+        if word[0] in fingerprints.ANCHORS:
+            stretches.append([])
+            ends.append(word.start() + 1)
         else:
-            content.append((word, after))
-            after = False
-    return {(w, *(x for x, _ in content[i + 1:i + 2])) for i, (w, follows) in enumerate(content) if follows}
+            stretches[-1].append(word)
+    content = []
+    for own, end in zip(stretches, [*ends, len(text)], strict=True):
+        every = len(stretches) == 1 or own and end - own[0].start() > fingerprints.LONG_STRETCH
+        content += [(word[0], every or i == 0) for i, word in enumerate(own)]
+    return {(w, *(x for x, _ in content[i + 1:i + 2])) for i, (w, starts) in enumerate(content) if starts}
+
+
+def test_fingerprints_cover_texts_without_common_words(spark):
+    pick = random.Random(3)
+    russian = ["поле", "зерно", "цена", "рынок", "город", "дождь", "лето", "мешок", "дорога", "склад", "осень", "ферма"]
+    made = lambda n: "Сегодня утром " + " ".join(pick.choice(russian) + pick.choice(["", "м", "х"]) for _ in range(n))
+    for n in (8, 200):
+        text, other = made(n), made(n)
+        edit = text[:len(text) * 3 // 4] + " the end of it"
+        rows = spark.createDataFrame([(text, other), (text, edit)], "a string, b string")
+        far, near = (r[0] for r in rows.select(fingerprints.likeness(*(fingerprints.signatures(F.col(c)) for c in "ab"))).collect())
+        assert far < 0.7 and near < 1
+        assert n < 100 or near > 0.5
 
 
 def test_fingerprints_match_chains_read_word_for_word(spark, odd):
