@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_DICE = 0.8
@@ -36,53 +36,90 @@ TEMPLATES = [
 ]
 
 
-def template_table(spark: SparkSession, templates: list[tuple[str, str]], least: float) -> DataFrame:
-    """A row for each template and anchor word, with the bounds on a passage's bigrams.
+def word_pairs(text: str) -> list[str]:
+    """All pairs of neighbouring words of a text in lower case."""
+    words = re.findall(r"[^\W_]+", text.lower())
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
-    A passage with ``n`` bigrams can reach the Dice coefficient ``least`` only if ``n`` is close
-    to the template's own number, and if it has at least ``least / (2 - least)`` of the
-    template's bigrams.  So it has one of any set that is large enough.  The longest words
-    of such a set are the anchors.
+
+def anchor_words(templates: list[tuple[str, str]], least: float) -> list[str]:
+    """Words of which every text has one that can reach the Dice coefficient ``least`` with a template.
+
+    Such a text has at least ``least / (2 - least)`` of the template's word pairs.  So it has
+    one of any set of them that is large enough.  The longest words of such a set are the anchors.
     """
+    found = set()
+    for _, text in templates:
+        pairs = sorted(set(word_pairs(text)), key=lambda p: (-max(map(len, p.split())), p))
+        found |= {max(p.split(), key=len) for p in pairs[:len(pairs) - shared_pairs(len(pairs), least) + 1]}
+    return sorted(found)
+
+
+def shared_pairs(pairs: int, least: float) -> int:
+    """How many of a template's pairs a passage must have to reach the Dice coefficient ``least``."""
+    return math.ceil(pairs * least / (2 - least) - 1e-9)
+
+
+def template_list(templates: list[tuple[str, str]], least: float) -> Column:
+    """The templates as an array: ``rank`` (higher for earlier ones), ``license``, distinct ``pairs``, ``low`` and ``length``."""
     rows = []
     for number, (name, text) in enumerate(templates):
-        words = re.findall(r"[^\W_]+", text.lower())
-        pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])}, key=lambda p: (-max(map(len, p.split())), p))
-        shared = math.ceil(len(pairs) * least / (2 - least) - 1e-9)
-        low, high = math.ceil(len(pairs) * least / (2 - least) - 1e-9), math.floor(len(pairs) * (2 - least) / least + 1e-9)
-        anchors = {max(p.split(), key=len) for p in pairs[:len(pairs) - shared + 1]}
-        rows += [(a, number, name, pairs, low, high) for a in sorted(anchors)]
-    return spark.createDataFrame(rows, "anchor string, template int, license string, pairs array<string>, low int, high int")
+        pairs = word_pairs(text)
+        own = sorted(set(pairs))
+        rows.append(F.struct(F.lit(-number).alias("rank"), F.lit(name).alias("license"), F.array(*map(F.lit, own)).alias("pairs"),
+                             F.lit(shared_pairs(len(own), least)).alias("low"), F.lit(len(pairs)).alias("length")))
+    return F.array(*rows)
+
+
+def pairs_of(text: Column) -> Column:
+    """The same as ``word_pairs`` for a column."""
+    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    rest = lambda w: F.greatest(F.size(w) - 1, F.lit(0))
+    pairs = lambda w: F.zip_with(F.slice(w, F.lit(1), rest(w)), F.slice(w, F.lit(2), rest(w)), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.transform(F.array(words), pairs)[0]  # so that the text is cut only once
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_DICE) -> DataFrame:
     """Licences that documents name or contain.
 
-    Each line, and each paragraph of several lines, is lower-cased and cut into words.  A
-    passage that has a template's anchor word and about its length is compared with it by the
-    Dice coefficient of their distinct word pairs, and names the licence it is most like.  Returns ``doc_id``, ``license`` and ``dice``, the
-    best of all its passages, for every licence found.  Null and empty texts have none;
-    rows repeated under one ``doc_id`` count as one document.
+    Passages are compared with templates by the Dice coefficient of their distinct word pairs.
+    A passage is a line, a paragraph of several lines, or a window of as many words as a template
+    has, from any place where one of its pairs stands.  Windows go over the whole text, across line
+    ends and comment marks, so a notice is also found amid other text.  A passage names the licence
+    it is most like, and a window none if a better one for another licence covers its middle.
+    Returns ``doc_id``, ``license`` and ``dice`` for every licence found: the best of its lines and
+    paragraphs or, where only windows name it, of those.  Null and empty texts have none; rows repeated under one ``doc_id`` count as one document.
     """
-    table = template_table(docs.sparkSession, templates, least)
-    words = sorted({r["anchor"] for r in table.select("anchor").collect()})
-    anchors = F.array(*[F.lit(a) for a in words])
+    words = anchor_words(templates, least)
     # An anchor as a whole word; found before any cutting, which most text is thus spared.
-    anchored = lambda text: F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(words)})(?![\p{{L}}\p{{N}}])")
+    anchored = F.lower("text").rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(words)})(?![\p{{L}}\p{{N}}])")
+    known = F.array(*map(F.lit, sorted({p for _, text in templates for p in word_pairs(text)})))
+    cut = (docs.where(anchored).select("doc_id", "text", pairs_of(F.col("text")).alias("all"))
+           .withColumn("own", F.array_intersect("all", known)))
+    # Bound as a variable: Spark moves this into a filter, which would else cut the text again for every template.
+    near = F.transform(F.array("own"), lambda own: F.filter(
+        template_list(templates, least), lambda t: F.size(F.array_intersect(t["pairs"], own)) >= t["low"]))[0]
+    cut = cut.withColumn("near", near).where(F.size("near") > 0)
+
+    def match(own: Column, t: Column, start: Column, end: Column) -> Column:
+        dice = 2 * F.size(F.array_intersect(own, t["pairs"])) / (F.size(F.array_distinct(own)) + F.size(t["pairs"]))
+        return F.struct(dice.alias("dice"), t["rank"].alias("rank"), t["license"].alias("license"), start.alias("start"), end.alias("end"))
+
+    def windows(t: Column) -> Column:
+        """Matches of one template; a window near the text's end is moved back to be whole."""
+        last = F.greatest(F.size("all") - t["length"], F.lit(0)) + 1
+        places = F.filter(F.transform("all", lambda p, i: F.when(F.array_contains(t["pairs"], p), F.least(i + 1, last))), lambda i: i.isNotNull())
+        return F.filter(F.transform(F.array_distinct(places), lambda i: match(F.slice("all", i, t["length"]), t, i, i + t["length"])),
+                        lambda m: m["dice"] >= least)
+
     passages = F.concat(F.split("text", "\n"), F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda x: x.contains("\n")))
-    # The outer form keeps Spark from splitting every text once more to skip empty arrays; a null passage has no anchor.
-    cut = (docs.where(anchored("text")).select("doc_id", F.explode_outer(passages).alias("passage"))
-           .where(anchored("passage"))
-           .select("doc_id", F.split(F.lower("passage"), r"[^\p{L}\p{N}]+").alias("words"))
-           .select("doc_id", F.filter("words", lambda w: w != "").alias("words")))
-    near = cut.select("doc_id", "words", F.explode(F.array_intersect("words", anchors)).alias("anchor"))
-    both = near.join(F.broadcast(table), "anchor")  # as large as the templates
-    pairs = F.array_distinct(F.zip_with(F.slice("words", F.lit(1), F.size("words") - 1), F.slice("words", F.lit(2), F.size("words")),
-                                        lambda a, b: F.concat_ws(" ", a, b)))
-    return (both.where((F.size("words") > 1) & (F.size("words") > F.col("low")))
-            .withColumn("own", pairs).where(F.size("own").between(F.col("low"), F.col("high")))
-            .withColumn("dice", 2 * F.size(F.array_intersect("own", "pairs")) / (F.size("own") + F.size("pairs")))
-            .where(F.col("dice") >= least)
-            .groupBy("doc_id", F.xxhash64("words").alias("passage"))
-            .agg(F.max(F.struct("dice", -F.col("template"), "license")).alias("best"))
-            .groupBy("doc_id", "best.license").agg(F.max("best.dice").alias("dice")))
+    best = F.transform(F.transform(passages, pairs_of),
+                       lambda own: F.array_max(F.transform("near", lambda t: match(own, t, F.lit(0), F.lit(0)))))
+    cut = cut.select("doc_id", F.filter(best, lambda m: m["dice"] >= least).alias("lines"),
+                     F.flatten(F.transform("near", windows)).alias("windows"))
+    better = lambda o, m: ((o["license"] != m["license"]) & (F.struct(o["dice"], o["rank"]) > F.struct(m["dice"], m["rank"]))
+                           & (2 * o["start"] <= m["start"] + m["end"]) & (m["start"] + m["end"] <= 2 * o["end"]))
+    alone = F.filter("windows", lambda m: ~F.exists("windows", lambda o: better(o, m)))
+    # The outer form keeps Spark from comparing every text once more to skip empty arrays.
+    return (cut.select("doc_id", F.explode_outer(F.concat("lines", alone)).alias("m")).where("m is not null")
+            .groupBy("doc_id", "m.license").agg(F.coalesce(F.max(F.when(F.col("m.end") == 0, F.col("m.dice"))), F.max("m.dice")).alias("dice")))

@@ -389,6 +389,26 @@ def test_licences_match_a_comparison_with_every_template(spark, odd, none):
     assert licenses.scan_licenses(odd).count() == licenses.scan_licenses(none).count() == 0
 
 
+def test_licences_amid_other_text(spark):
+    text = {name: t for name, t in reversed(licenses.TEMPLATES)}
+    mit, gpl3, gpl2 = licenses.TEMPLATES[4][1], licenses.TEMPLATES[9][1], licenses.TEMPLATES[11][1]
+    wrap = lambda t, n, mark: "\n".join(mark + " ".join(t.split()[i:i + n]) for i in range(0, len(t.split()), n))
+    # Made-up notices inside lines and comments.
+    cases = [("Copyright (c) 2020 Some Company Limited. All rights reserved.", "all-rights-reserved"),
+             (f"A tool for fields and farms. {text['MIT']} It has no other parts.", "MIT"),
+             (f"Copyright 2020 Some Person and many others who have helped with it over the years {mit} The above notice shall be kept"
+              " in all copies or large parts of it, and nobody is liable for any claim or damage that comes from its use.", "MIT"),
+             ("/*\n * Some Tool\n *\n" + wrap(mit, 9, " * ").replace("\n", "\n *\n", 1) + "\n *\n * More words here\n */", "MIT"),
+             ("# Some tool for farms, by some people of some place\n#\n" + wrap(gpl3, 10, "# ") + "\n#\n# It comes with no promise of any kind, see there\n"
+              "import os\nimport sys\nprint(os.name, sys.argv)", "GPL-3.0"),
+             ("Some words before it. " + gpl2 + " Some words after it.", "GPL-2.0"),
+             (f"See below. {licenses.TEMPLATES[10][1]} Thank you.", "GPL-2.0"),
+             ("Licensed under the Apache License, Version 1.1. See there.", None)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = {(r.doc_id, r.license) for r in licenses.scan_licenses(docs).collect()}
+    assert got == {(i, name) for i, (_, name) in enumerate(cases) if name}
+
+
 @pytest.mark.parametrize("job", [jobs.license_scan, jobs.shard_plan, jobs.source_mixture, jobs.nearest_vectors, jobs.token_counts])
 def test_jobs_run_on_tables_with_odd_rows(spark, data_root, job):
     assert job(spark, os.path.join(data_root, "odd")).count() > 0
