@@ -267,6 +267,10 @@ def test_toxicity_of_held_out_documents(spark):
     assert toxicity.score_toxicity(docs.limit(0), labels.limit(0)).count() == 0
 
 
+def test_toxicity_learns_from_thousands_of_texts():
+    assert toxicity.TOXIC_EXAMPLES >= 4000 and toxicity.UNLABELLED_TEXTS >= 12000
+
+
 def test_copies_of_a_toxic_text_do_not_crowd_out_other_insults(spark):
     pick = random.Random(9)
     copied = " ".join("".join(pick.choice("bdfgklmnprstv") + pick.choice("aeiou") for _ in range(4)) for _ in range(300))
