@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agripanel.llm import licenses, mixing, near_duplicates, packing, pieces, search, sharding, toxicity
+from agripanel.llm import licenses, mixing, near_duplicates, packing, pieces, search, sharding, token_alignment, toxicity
 from agripanel.sources.tables import table_path
 
 
@@ -62,3 +62,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all vectors."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", search.whole_terms(F.col("embedding")).alias("terms"))
     return search.top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut each document, with a digest of the groups."""
+    aligned = token_alignment.align_tokens(_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
