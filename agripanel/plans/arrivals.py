@@ -20,7 +20,7 @@ from agripanel.functions.periods import SPAN_END, SPAN_START, in_span, month_fro
 from agripanel.functions.text import parse_decimal, trim_unicode
 from agripanel.operators.grid import densify
 from agripanel.operators.states import canonicalize, with_key_mode
-from agripanel.session import materialize
+from agripanel.session import cut_lineage
 from agripanel.plans.sql_text import CANON_CTE, SPAN_CTE, canonical, canonical_joins, clean_label
 from agripanel.plans.sql_text import file_month as _sql_file_month
 from agripanel.plans.sql_text import num as _sql_num
@@ -62,7 +62,7 @@ def clean_arrivals(raw: DataFrame, aliases: DataFrame, states: list[str] | None
     grid = densify(cells, ["market"], ARRIVAL_COLUMNS, start=start, end=end, carry=["_modal_state"])
     grid = grid.withColumnRenamed("_modal_state", "state")
     # The grid feeds both the month totals and the shares; write it once.
-    grid = materialize(grid, raw.sparkSession, "arrival-grid")
+    grid = cut_lineage(grid)
     # Cell means keep 6 decimals, leaving the percentage divisions 15 or more digits of scale.
     grid = grid.select("market", "state", "month",
                        *[F.coalesce(F.col(c), F.lit(0)).cast("decimal(18,6)").alias(c) for c in ARRIVAL_COLUMNS])

@@ -123,6 +123,22 @@ def feature_frame(panel: DataFrame) -> DataFrame:
     return fill_forward_backward(f, numeric_columns(f))
 
 
+def candidate_table(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All features that pruning and selection may choose from, and the markets that lack one of them.
+
+    Lags, changes and ratios come from values as observed; only then are each market's gaps filled,
+    forward and then backward.  A market without any value in some column is left out whole.
+    """
+    whole = derived_ratios(price_changes(add_lags(calendar_features(panel)))).drop("log_price")
+    names = numeric_columns(whole)
+    filled = fill_forward_backward(whole, names)
+    ratios = ["import_export_ratio", "rain_x_yield", "arrivals_x_exports"]
+    kept = filled.dropna(subset=names).select(*panel.columns, *CALENDAR_COLUMNS, *lag_names(), *ratios)
+    lacking = F.array_compact(F.array(*[F.when(F.col(c).isNull(), c) for c in names]))
+    dropped = filled.where(F.size(lacking) > 0).groupBy(KEY).agg(F.first(lacking).alias("columns_without_values"))
+    return kept, dropped
+
+
 def modelling_rows(panel: DataFrame) -> DataFrame:
     """Rows that survive gap filling and per-market mean imputation: the modelling table."""
     f = feature_frame(panel)

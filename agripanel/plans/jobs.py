@@ -7,6 +7,7 @@ datasets, so a scheduler or notebook can run any job by name.
 from __future__ import annotations
 
 import datetime as dt
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,11 @@ from agripanel.functions.periods import SPAN_END
 from agripanel.operators import collinearity, forest
 from agripanel.operators.grid import densify
 from agripanel.operators.states import canonical_states as _canonical_states
-from agripanel.plans import arrivals, features, forecasting, national, panel, prices, reports
-from agripanel.session import materialize, run_folder
+from agripanel.plans import arrivals, drivers, features, forecasting, national, panel, prices, quotes, reports
+from agripanel.session import cut_lineage, run_folder, save_table, save_tables, work_dir
 from agripanel.sources import pages
-from agripanel.sources.tables import Tables, folder_version
+from agripanel.sources.tables import Tables, folder_version, table_path
+from agripanel.streaming.quotes import follow_quotes
 
 
 def canonical_states(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,15 +43,21 @@ def duplicate_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_target_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned soybean prices, written to the work folder and read back."""
+    """Cleaned soybean prices, saved and read back."""
     t = Tables(spark, folder)
-    return materialize(prices.clean_target_prices(t.price_quotes, t.state_aliases), spark, "soybean-prices")
+    return save_table(prices.clean_target_prices(t.price_quotes, t.state_aliases), folder, "soybean")
 
 
 def clean_peer_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned groundnut and mustard prices, written as one table per commodity and read back."""
+    """Cleaned groundnut and mustard prices, saved as one table per commodity and read back."""
     t = Tables(spark, folder)
-    return materialize(prices.clean_peer_prices(t.price_quotes, t.state_aliases), spark, "peer-prices", by="commodity")
+    saved = save_tables(spark, folder, _peer_tables(prices.clean_peer_prices(t.price_quotes, t.state_aliases)))
+    return saved["groundnut"].unionByName(saved["mustard"])
+
+
+def _peer_tables(peers: DataFrame) -> dict:
+    peers = cut_lineage(peers)
+    return {c: lambda c=c: peers.where(F.col("commodity") == c) for c in prices.PEER_COMMODITIES}
 
 
 def collapse_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,9 +86,9 @@ def state_price_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned market arrivals, written to the work folder and read back."""
+    """Cleaned market arrivals, saved and read back."""
     t = Tables(spark, folder)
-    return materialize(arrivals.clean_arrivals(t.arrival_quotes, t.state_aliases), spark, "arrivals")
+    return save_table(arrivals.clean_arrivals(t.arrival_quotes, t.state_aliases), folder, "arrivals")
 
 
 def arrival_state_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +107,7 @@ def rain_header_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_rainfall(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return materialize(reports.build_rainfall(t.report_rows, t.report_manifest, t.region_bridge), spark, "rainfall")
+    return save_table(reports.build_rainfall(t.report_rows, t.report_manifest, t.region_bridge), folder, "rainfall")
 
 
 def unmapped_subdivisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,12 +117,12 @@ def unmapped_subdivisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_exports(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return materialize(reports.build_exports(t.report_rows, t.report_manifest), spark, "exports")
+    return save_table(reports.build_exports(t.report_rows, t.report_manifest), folder, "exports")
 
 
 def export_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return materialize(reports.export_file_rejects(t.report_rows, t.report_manifest), spark, "rejected-export-files")
+    return save_table(reports.export_file_rejects(t.report_rows, t.report_manifest), folder, "rejected_export_files")
 
 
 def build_imports(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,13 +155,79 @@ def parse_price_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(pages.page_rejects(Tables(spark, folder).report_pages), spark, "rejected-pages")
+    return save_table(pages.page_rejects(Tables(spark, folder).report_pages), folder, "rejected_pages")
 
 
 def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pages.missing_pages(Tables(spark, folder).report_pages)
 
 
+def publish_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean all sources, save their nine tables in the place of an earlier run's, and report what each holds."""
+    t = Tables(spark, folder)
+    peers = _peer_tables(prices.clean_peer_prices(t.price_quotes, t.state_aliases))
+    saved = save_tables(spark, folder, {
+        "soybean": lambda: prices.clean_target_prices(t.price_quotes, t.state_aliases), **peers,
+        "arrivals": lambda: arrivals.clean_arrivals(t.arrival_quotes, t.state_aliases),
+        "rainfall": lambda: reports.build_rainfall(t.report_rows, t.report_manifest, t.region_bridge),
+        "exports": lambda: reports.build_exports(t.report_rows, t.report_manifest),
+        "imports": lambda: national.build_imports(t.import_sheet),
+        "support_prices": lambda: national.build_support_prices(t.ordered("support_schedule")),
+        "crop_stats": lambda: national.build_crop_stats(t.crop_stats, t.state_aliases)})
+    found = None
+    for name, df in saved.items():
+        month = F.make_date("year", F.lit(1), F.lit(1)) if name == "crop_stats" else F.col("month")
+        row = df.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), F.count_distinct(month).alias("n_months"),
+                     F.min(month).alias("first_month"), F.max(month).alias("last_month"))
+        found = row if found is None else found.unionByName(row)
+    return found
+
+
+def current_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Current price of every crop, market and month, from ``price_quotes`` read as a stream.
+
+    Within one application a further call takes in only files that are new since the last one.
+    """
+    table = spark.read.parquet(table_path(folder, "price_quotes"))
+    name = "price_quotes.parquet"
+    single = any(f.rstrip("/").endswith(name) for f in table.inputFiles())
+    root = f"{work_dir(spark)}/current-quotes-{spark.sparkContext.applicationId}-{crc32(folder.encode()):08x}"
+    return follow_quotes(spark, folder if single else table_path(folder, "price_quotes"), table.schema, f"{root}/prices",
+                         f"{root}/rejects", f"{root}/progress", name if single else "*")
+
+
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price that a market's month has had and when it was in force, saved and read back."""
+    return save_table(quotes.price_history(Tables(spark, folder).price_quotes), folder, "price_history")
+
+
+def reconcile_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Market prices with gaps filled from later reports, saved and read back."""
+    return save_table(quotes.reconcile_prices(Tables(spark, folder).price_quotes), folder, "reconciled_prices")
+
+
+def seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal index of every market's price by calendar month."""
+    return quotes.seasonal_profile(cut_lineage(quotes.reconcile_prices(Tables(spark, folder).price_quotes)))
+
+
+def repair_crop_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual crop figures with values recorded in too large a unit brought back to scale."""
+    return national.repair_crop_units(build_crop_stats(spark, folder))
+
+
+def driver_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many months each driver runs ahead of every market's price."""
+    return drivers.lead_times(build_panel(spark, folder))
+
+
+def candidate_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The full feature table, saved with a list of the markets that it leaves out."""
+    table, dropped = features.candidate_table(build_panel(spark, folder))
+    saved = save_tables(spark, folder, {"candidate_features": lambda: table, "markets_without_features": lambda: dropped})
+    return saved["candidate_features"]
+
+
 def market_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, markets, months, expected rows, completeness and leftover nulls of each cleaned crop table."""
     t = Tables(spark, folder)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agripanel.functions.periods import SPAN_END, SPAN_START, month_sequence, safe_month
@@ -39,8 +39,8 @@ def build_imports(sheet: DataFrame, periods=None, start: dt.date = SPAN_START,
                   end: dt.date = NATIONAL_END) -> DataFrame:
     """Monthly imports: each oil year's total spread evenly over its months, rounded half to even.
 
-    A period takes the total of the sheet's last row labelled with it; a period
-    with no usable total takes the sheet's last non-null total.
+    Rows without a whole-number total ('n.a.') are left out first.  A period takes the total of
+    its last row that is left, or else that of the sheet's last row.
     """
     periods = periods or oil_year_periods()
     s = sheet.where(F.col("label").isNotNull() & F.col("total").isNotNull())
@@ -48,9 +48,10 @@ def build_imports(sheet: DataFrame, periods=None, start: dt.date = SPAN_START,
     txt = F.regexp_replace(F.trim("total"), ",", "")
     s = s.select("row_no", F.substring("label", 1, 9).alias("period"),
                  F.when(txt.rlike("^[+-]?[0-9]+$"), txt.try_cast("bigint")).alias("total"))
+    s = s.where(F.col("total").isNotNull())
     per_period = s.groupBy("period").agg(F.max_by("total", "row_no").alias("total"))
     # The sheet is a fixed workbook page; its last usable total is one scalar.
-    last_total = s.where(F.col("total").isNotNull()).agg(F.max_by("total", "row_no")).first()[0]
+    last_total = s.agg(F.max_by("total", "row_no")).first()[0]
     spark = sheet.sparkSession
     pf = spark.createDataFrame(periods, "period string, p_start date, p_end date")
     p = pf.join(per_period, ["period"], "left")
@@ -109,6 +110,29 @@ def build_crop_stats(raw: DataFrame, aliases: DataFrame, states: list[str] | Non
                     *[F.coalesce(F.col(x), F.lit(0.0)).alias(x) for x in CROP_COLUMNS])
 
 
+def repair_crop_units(annual: DataFrame, columns=("area", "production"), factor: float = 100.0, least_share: float = 0.1) -> DataFrame:
+    """Multiply values by ``factor`` that were recorded in a unit as much too large.
+
+    A value above 0 is off if it is below a tenth of the median of the state's values above 0 in its
+    other years.  Each column is judged apart, on the values as recorded.
+    """
+    state = Window.partitionBy("state")
+
+    def repaired(name: str) -> Column:
+        seen = F.collect_list(F.struct("year", name)).over(state)
+        others = F.array_sort(F.transform(F.filter(seen, lambda x: (x["year"] != F.col("year")) & (x[name] > 0)), lambda x: x[name]))
+        n = F.size(others)
+        middle = (F.get(others, F.floor((n - 1) / 2).cast("int")) + F.get(others, F.floor(n / 2).cast("int"))) / 2
+        return F.when((F.col(name) > 0) & (F.col(name) < least_share * middle), F.col(name) * factor).otherwise(F.col(name))
+
+    rows = annual.select("*", *[repaired(c).alias(f"_{c}") for c in columns])
+    changed = F.lit(False)
+    for c in columns:
+        changed = changed | ~F.col(f"_{c}").eqNullSafe(F.col(c))
+    rows = rows.withColumn("corrected", changed).withColumns({c: F.col(f"_{c}") for c in columns})
+    return rows.select(*annual.columns, "corrected")
+
+
 def crop_stats_monthly(annual: DataFrame) -> DataFrame:
     """Each state's annual figures repeated over the twelve months of the year, undivided."""
     return annual.select("state", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("m"), "year", *CROP_COLUMNS) \
@@ -134,13 +158,14 @@ def below_support_share(clean: DataFrame, support: DataFrame, start: dt.date = S
 
 
 # Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
-BUILD_IMPORTS_SQL = """WITH s AS (
+BUILD_IMPORTS_SQL = """WITH rows AS (
   SELECT row_no, substr(label, 1, 9) AS period,
     CASE WHEN regexp_full_match(replace(trim(total), ',', ''), '[+-]?[0-9]+')
          THEN TRY_CAST(replace(trim(total), ',', '') AS BIGINT) END AS total
-  FROM import_sheet WHERE label IS NOT NULL AND total IS NOT NULL AND regexp_matches(label, '^[0-9]{4}-[0-9]{4}')),
+  FROM import_sheet WHERE regexp_matches(label, '^[0-9]{4}-[0-9]{4}')),
+s AS (SELECT * FROM rows WHERE total IS NOT NULL),
 pp AS (SELECT period, total FROM s QUALIFY row_number() OVER (PARTITION BY period ORDER BY row_no DESC) = 1),
-fb AS (SELECT arg_max(total, row_no) AS last_total FROM s WHERE total IS NOT NULL),
+fb AS (SELECT arg_max(total, row_no) AS last_total FROM s),
 periods AS (SELECT y || '-' || (y + 1) AS period, make_date(y, 11, 1) AS a,
               CASE WHEN y = 2024 THEN DATE '2025-07-01' ELSE make_date(y + 1, 10, 1) END AS b
             FROM range(2019, 2025) t(y)),
@@ -176,6 +201,14 @@ CROP_STATS_MONTHLY_SQL = "WITH annual AS (" + BUILD_CROP_STATS_SQL + """)
 SELECT state, make_date(year, m, 1) AS month, area, production, crop_yield FROM annual, range(1, 13) t(m)"""
 
 
+REPAIR_CROP_UNITS_SQL = "WITH annual AS (" + BUILD_CROP_STATS_SQL + """),
+m AS (SELECT a.state, a.year, median(b.area) FILTER (WHERE b.area > 0) AS area, median(b.production) FILTER (WHERE b.production > 0) AS production
+      FROM annual a JOIN annual b ON a.state = b.state AND a.year <> b.year GROUP BY ALL),
+o AS (SELECT a.*, coalesce(a.area > 0 AND a.area < m.area / 10, false) AS oa,
+        coalesce(a.production > 0 AND a.production < m.production / 10, false) AS op FROM annual a LEFT JOIN m USING (state, year))
+SELECT state, year, CASE WHEN oa THEN 100 * area ELSE area END AS area, CASE WHEN op THEN 100 * production ELSE production END AS production,
+  crop_yield, oa OR op AS corrected FROM o"""
+
 BELOW_SUPPORT_SHARE_SQL = """WITH clean AS ({clean}),
 sp AS ({support})
 SELECT sp.month, CAST(sp.soybean AS INT) AS support_price, count(c.price) AS n_markets,

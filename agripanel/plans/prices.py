@@ -23,7 +23,7 @@ from agripanel.functions.text import (is_footer, number_class, number_from_text,
 from agripanel.operators.grid import densify
 from agripanel.operators.states import canonicalize, with_key_mode
 from agripanel.operators.stats import exact_medians, fill_with_group_median
-from agripanel.session import materialize
+from agripanel.session import cut_lineage
 from agripanel.plans.sql_text import PRELUDE as _PRELUDE
 from agripanel.plans.sql_text import file_month as _sql_file_month
 from agripanel.plans.sql_text import num as _sql_num
@@ -93,9 +93,9 @@ def _clean_series(kept: DataFrame, keys: list[str], start: dt.date, end: dt.date
     voted = with_key_mode(kept, keys, "state", "_modal_state")
     cells = cell_means(voted, keys, extra=["_modal_state"])
     grid = densify(cells, keys, NUMBER_COLUMNS, start=start, end=end, carry=["_modal_state"])
-    # The grid feeds both the cross-market medians and the fill; writing it once
+    # The grid feeds both the cross-market medians and the fill; saving it once
     # keeps the raw quotes from being scanned and shuffled again for each.
-    return materialize(grid.withColumnRenamed("_modal_state", "state"), kept.sparkSession, "price-grid")
+    return cut_lineage(grid.withColumnRenamed("_modal_state", "state"))
 
 
 def clean_target_prices(quotes: DataFrame, aliases: DataFrame, start: dt.date = SPAN_START,

@@ -71,7 +71,8 @@ def rain_header_columns(rows: DataFrame, manifest: DataFrame) -> DataFrame:
 
     The first header row names each month once; a month cell spans three
     positions from the third on.  Names join the expanded first row and the
-    second row with '_' (an empty side is left out).  Positions count from 1.
+    second row with a space (an empty side is left out).  Positions count from 1.  A file
+    that lacks either row has no names.
     """
     r = listed_files(rows, manifest, "rainfall").where(F.col("row_no").isin(0, 1))
     r = r.withColumn("cells", F.transform("cells", lambda c: trim_unicode(c)))
@@ -81,10 +82,10 @@ def rain_header_columns(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     spans = F.transform(F.col("h0"), lambda c, i: F.array_repeat(c, F.when(i < 2, 1).otherwise(3)))
     h = h.select("report_file", F.flatten(spans).alias("e0"), "h1")
     n = F.least(F.size("e0"), F.size("h1"))
-    h = h.where(n > 0).select("report_file", "e0", "h1", F.explode(F.sequence(F.lit(1), n)).alias("position"))
+    h = h.where(F.col("e0").isNotNull() & F.col("h1").isNotNull() & (n > 0)).select("report_file", "e0", "h1", F.explode(F.sequence(F.lit(1), n)).alias("position"))
     a = F.col("e0")[F.col("position") - 1]
     b = F.col("h1")[F.col("position") - 1]
-    name = F.concat_ws("_", F.when(a != "", a), F.when(b != "", b))
+    name = F.concat_ws(" ", F.when(a != "", a), F.when(b != "", b))
     return h.select("report_file", F.col("position").cast("int").alias("position"), name.alias("name"))
 
 
@@ -204,9 +205,10 @@ h AS (SELECT report_file,
 e AS (SELECT report_file, h1,
         flatten(list_transform(h0, lambda c, i: list_transform(range(CASE WHEN i <= 2 THEN 1 ELSE 3 END), lambda x: c))) AS e0
       FROM h),
-p AS (SELECT report_file, e0, h1, unnest(range(1, least(len(e0), len(h1)) + 1)) AS position FROM e)
+p AS (SELECT report_file, e0, h1, unnest(range(1, least(len(e0), len(h1)) + 1)) AS position FROM e
+      WHERE e0 IS NOT NULL AND h1 IS NOT NULL)
 SELECT report_file, CAST(position AS INT) AS position,
-  concat_ws('_', nullif(e0[position], ''), nullif(h1[position], '')) AS name
+  concat_ws(' ', nullif(e0[position], ''), nullif(h1[position], '')) AS name
 FROM p"""
 
 BUILD_RAINFALL_SQL = _RAIN_ROWS_SQL + f""",

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,12 +65,34 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, spark: SparkSession, job: str, by: str | None = None) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back, cutting its lineage.
+def saved_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where ``save_tables`` keeps the table ``name`` made from the inputs in ``folder``."""
+    return f"{work_dir(spark)}/tables-{crc32(folder.rstrip('/').encode()):08x}/{name}"
 
-    A lost executor then recomputes from the written table instead of replaying
-    the whole plan.  ``by`` names a column whose every value gets a table of its own.
+
+def save_tables(spark: SparkSession, folder: str, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Build tables side by side, save them under their fixed names and read them back.
+
+    All are first written to a folder of this run.  Only when every one has succeeded do they replace
+    the tables of an earlier run, so a failure leaves those as they were.  DataFrames that still read
+    the earlier tables must not be used any more.
     """
-    path = run_folder(spark, job)
-    df.write.partitionBy(*[by] if by else []).parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(df.columns)
+    staged = run_folder(spark, "staged")
+
+    def write(name: str) -> None:
+        builders[name]().write.parquet(f"{staged}/{name}")
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+            list(pool.map(write, builders))
+        for name in builders:
+            spark.read.parquet(f"{staged}/{name}").write.mode("overwrite").parquet(saved_path(spark, folder, name))
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(staged)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    return {name: spark.read.parquet(saved_path(spark, folder, name)) for name in builders}
+
+
+def save_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Save one table under its fixed name, see ``save_tables``."""
+    return save_tables(df.sparkSession, folder, {name: lambda: df})[name]
