@@ -30,7 +30,7 @@ def lead_times(panel: DataFrame, drivers: list[str] = DRIVERS, longest: int = LO
     both = F.col("price").isNotNull() & F.col("change").isNotNull()
     x, y = F.when(both, F.col("price")), F.when(both, F.col("change"))
     found = pairs.groupBy("market", "driver", "lead").agg(
-        F.count(x).alias("n"), F.corr(x, y).alias("r"), ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("vary"))
+        F.count(x).alias("n"), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("r"), ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("vary"))
     counts = (F.col("n") >= least_months) & F.col("vary")
     best = F.max(F.when(counts, F.struct(F.round(F.abs("r"), 12).alias("size"), (-F.col("lead")).alias("early"), "r", "n")))
     return found.groupBy("market", "driver").agg(best.alias("b")).select(

@@ -256,7 +256,7 @@ def expanding_folds(rows: DataFrame, min_train: int = 48, horizon: int = 1, key:
     return train.unionByName(test).select(key, F.col("fold").cast("int").alias("fold"), MONTH, "role")
 
 
-def expand_folds(rows: DataFrame, min_train: int = 48, horizon: int = 1, key: str = KEY) -> DataFrame:
+def expand_folds(rows: DataFrame, min_train: int = 48, horizon: int = 1, key: str | list[str] = KEY) -> DataFrame:
     """Each row once per walk-forward fold it belongs to, with ``fold`` and ``role`` ('train' or 'score').
 
     Rows that already lie together by key are copied in place, without a shuffle.
@@ -310,6 +310,17 @@ chg AS (SELECT * REPLACE (
 filled AS (SELECT market, state, month, {fill_sql} FROM chg),
 imputed AS (SELECT market, state, month, {impute_sql} FROM filled),
 kept AS (SELECT * FROM imputed WHERE {not_null})"""
+    ratios = {"import_export_ratio": "imports / (exports + 1e-6)", "rain_x_yield": "rain_departure * crop_yield",
+              "arrivals_x_exports": "arrivals * exports"}
+    ratio_sql = ", ".join(f"{sql} AS {name}" for name, sql in ratios.items())
+    ratio_fill_sql = fill_sql + ",\n  " + ",\n  ".join(
+        f"coalesce(last_value({c} IGNORE NULLS) OVER (PARTITION BY market ORDER BY month ROWS BETWEEN UNBOUNDED "
+        f"PRECEDING AND CURRENT ROW), last_value({c} IGNORE NULLS) OVER (PARTITION BY market ORDER BY month DESC "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS {c}" for c in ratios)
+    candidates = f"""{base},
+r AS (SELECT *, {ratio_sql} FROM chg),
+rf AS (SELECT market, state, month, {ratio_fill_sql} FROM r)
+SELECT * FROM rf WHERE {not_null} AND {" AND ".join(f"{c} IS NOT NULL" for c in ratios)}"""
     features = [c for c in numeric if c != "price"]
     feats_long = " UNION ALL ".join(
         f"SELECT market, month, '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM kept" for f in features)
@@ -363,6 +374,7 @@ st AS (SELECT market, feature, avg(value) FILTER (WHERE month < DATE '2024-01-01
 SELECT market, month, feature, (value - m) / CASE WHEN s = 0 THEN 1 ELSE s END AS value_scaled, m AS train_mean,
   CASE WHEN s = 0 THEN 1 ELSE s END AS train_sd
 FROM long JOIN st USING (market, feature)""",
+        "candidate_features": candidates,
         "_modelling_rows": base,
     }
 
@@ -381,4 +393,5 @@ FUTURE_FRAME_SQL = REFERENCE_SQL["future_frame"]
 STANDARDIZE_FEATURES_SQL = REFERENCE_SQL["standardize_features"]
 MINMAX_BY_MARKET_SQL = REFERENCE_SQL["minmax_by_market"]
 STANDARDIZE_BY_MARKET_SQL = REFERENCE_SQL["standardize_by_market"]
+CANDIDATE_FEATURES_SQL = REFERENCE_SQL["candidate_features"]
 MODELLING_ROWS_SQL = REFERENCE_SQL["_modelling_rows"]

@@ -50,6 +50,8 @@ SCENARIOS = {
     "exports_up": {"exports": 1.2},
 }
 ARIMA_REGRESSORS = ["rain_actual", "rain_actual_lag1"]
+# Tasks among which a market's walk-forward folds are dealt.
+FOLD_PARTS = 4
 
 
 def attach_model_params(markets: DataFrame, settings: DataFrame) -> DataFrame:
@@ -71,6 +73,15 @@ def attach_model_params(markets: DataFrame, settings: DataFrame) -> DataFrame:
     return j.select(KEY, listed.alias("listed"), *cols)
 
 
+def as_settings(params: DataFrame) -> DataFrame:
+    """The rows of ``attach_model_params`` in the form of the settings table that it reads."""
+    groups: dict[str, list] = {}
+    for name, path in SETTING_FIELDS.items():
+        group, field = path.split(".")
+        groups.setdefault(group, []).append(F.col(name).alias(field))
+    return params.select(KEY, *[F.struct(*fields).alias(group) for group, fields in groups.items()])
+
+
 def forecast_metrics(df: DataFrame, by=(KEY,), actual: str = "actual", prediction: str = "prediction") -> DataFrame:
     """RMSE, MAE, MAPE (percent, over non-zero actuals) and R^2 per group, from rows with both values.
 
@@ -208,7 +219,7 @@ def run_models(frame: DataFrame, params: DataFrame, options: dict,
 
     ``frame`` has market, fold, role ('train' or 'score'), scenario, month, price,
     x and exog.  With ``walk_forward`` (least training rows, horizon) it has neither fold nor
-    role: each series is shuffled once, and its folds are cut where it arrives.
+    role: each series is sent to a few tasks, which cut their share of its folds.
 
     Series are hash-partitioned on (market, fold) and sorted within each
     partition, so a task reads whole series one after another; it fits them in
@@ -220,7 +231,12 @@ def run_models(frame: DataFrame, params: DataFrame, options: dict,
     j = frame.select(KEY, *placed, "scenario", MONTH, "price", "x", "exog").join(params, [KEY], "inner")
     # Four partitions per task slot: fits cost unequal CPU time, and smaller tasks even out the tail.
     n = max(spark.sparkContext.defaultParallelism * 4, 8)
-    j = expand_folds(j.repartition(n, KEY), *walk_forward) if walk_forward else j.repartition(n, KEY, "fold")
+    if walk_forward:
+        # A market's folds are dealt to several tasks, since few markets may have most of the work.
+        dealt = j.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(FOLD_PARTS - 1)))).repartition(n, KEY, "_part")
+        j = expand_folds(dealt, *walk_forward, key=[KEY, "_part"]).where(F.col("fold") % FOLD_PARTS == F.col("_part")).drop("_part")
+    else:
+        j = j.repartition(n, KEY, "fold")
     j = j.sortWithinPartitions(KEY, "fold")
     opts = dict(options)
     per_fit = int(opts.pop("series_per_fit", 64))

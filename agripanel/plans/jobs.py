@@ -16,7 +16,7 @@ from agripanel.functions.periods import SPAN_END
 from agripanel.operators import collinearity, forest
 from agripanel.operators.grid import densify
 from agripanel.operators.states import canonical_states as _canonical_states
-from agripanel.plans import arrivals, drivers, features, forecasting, national, panel, prices, quotes, reports
+from agripanel.plans import arrivals, drivers, features, forecasting, national, outlook, panel, prices, quotes, reports
 from agripanel.session import cut_lineage, run_folder, save_table, save_tables, work_dir
 from agripanel.sources import pages
 from agripanel.sources.tables import Tables, folder_version, table_path
@@ -590,6 +590,52 @@ def backtest(spark: SparkSession, folder: str, min_train: int = 48, horizon: int
     return n.join(m, ["market"], "inner").select("market", "n_folds", "rmse", "mae", "mape", "r2")
 
 
+def _panel_params(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasting.attach_model_params(build_panel(spark, folder), Tables(spark, folder).model_settings)
+
+
+def causal_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """One-month-ahead forecasts of 2024 by models that know only earlier months, as a written table."""
+    return panel.stage_table(spark, folder, "causal-backtest", lambda: outlook.causal_backtest(
+        build_panel(spark, folder), _panel_params(spark, folder))).select("market", "month", "actual", *forecasting.MODELS, "ensemble")
+
+
+def tune_blend_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Blend weights learnt from the causal backtest, saved as model settings (``tuned_blend_weights``) too."""
+    params = _panel_params(spark, folder)
+    tuned = cut_lineage(outlook.tune_blend_weights(causal_backtest(spark, folder), params))
+    weights = [f"w_{m}" for m in forecasting.MODELS]
+    save_table(forecasting.as_settings(params.drop(*weights).join(tuned.select("market", *weights), "market")), folder, "tuned_blend_weights")
+    return tuned
+
+
+def tune_arima_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward error of ARIMA orders per market; the chosen ones are saved as model settings (``tuned_arima_orders``)."""
+    t = Tables(spark, folder)
+    series = prices.clean_target_prices(t.price_quotes, t.state_aliases)
+    judged = cut_lineage(outlook.tune_arima_orders(series))
+    chosen = forecasting.attach_model_params(judged, t.model_settings).drop("p", "d", "q").join(
+        judged.where("chosen").select("market", "p", "d", "q"), "market")
+    save_table(forecasting.as_settings(chosen), folder, "tuned_arima_orders")
+    return judged
+
+
+def forecast_next_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of 2024, as a rehearsal, and of 2025, with a band that held in the rehearsal; saved and read back."""
+    rows = candidate_rows(spark, folder)
+    params = forecasting.attach_model_params(rows, Tables(spark, folder).model_settings)
+    forecasts = cut_lineage(outlook.forecast_from_origins(rows, selected_features(spark, folder), params))
+    banded = outlook.with_band(forecasts).select("market", "month", "origin", "actual", "forecast", "low", "high")
+    return save_table(banded, folder, "forecast_next_year")
+
+
+def mlp_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each market's network learns before held-back months gain no more, and its error on 2024."""
+    rows = _eligible_rows(spark, folder)
+    params = forecasting.attach_model_params(rows, Tables(spark, folder).model_settings)
+    return outlook.early_stopped_networks(rows, selected_features(spark, folder), params)
+
+
 # Reference SQL (DuckDB) for the jobs defined in this module, used by the tests.
 
 def _reference_sql() -> dict[str, str]:
