@@ -12,14 +12,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agripanel.llm.word_table import WordTable
 from agripanel.session import cut_lineage
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 # Pieces that one task packs together.  A group leaves about one sequence part-filled.
 GROUP_PIECES = 8192
-# Words whose ids a worker keeps; beyond it the table starts afresh.
-KEPT_WORDS = 600_000
 # Letters whose lower case depends on their place, or is more than one letter.
 SPECIAL_CASE = re.compile("[\u03a3\u0130]")
 
@@ -45,7 +44,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(self.definition)
         self.model = self.tokenizer.model
-        self.known, self.parts = {"": b""}, {"": b""}
+        self.known, self.parts = WordTable(self._word), WordTable(self._part)
         # How the vocabulary spells the bytes of letters beyond ASCII, which all start at 128 or more.
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         sample = "".join(chr(c) for c in range(0x80, 0x800)) + "\u0800\u1000\u2000\u3000\u4000\u5000\u6000\u7000\u8000\u9000\ua000\ub000\uc000\uf900"
@@ -53,16 +52,13 @@ class WordEncoder:
 
     def _part(self, part: str) -> bytes:
         """The ids of one run of letters or of punctuation."""
-        ids = self.parts.get(part)
-        if ids is None:
-            text = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-            ids = self.parts[part] = np.array([t.id for t in self.model.tokenize(text)], "<u4").tobytes()
-        return ids
+        text = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+        return np.array([t.id for t in self.model.tokenize(text)], "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
         letters = word.rstrip(",.!?;:")
         if (letters.isalpha() or not letters) and is_normalized("NFC", letters) and not SPECIAL_CASE.search(letters):
-            return self._part(letters.lower()) + self._part(word[len(letters):])
+            return self.parts.one(letters.lower()) + self.parts.one(word[len(letters):])
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
@@ -70,11 +66,7 @@ class WordEncoder:
         if self.tokenizer is None:
             self._start()
         words = (text or "").replace("\n", " ").replace("\t", " ").split(" ")
-        if len(self.known) > KEPT_WORDS:
-            self.known, self.parts = {"": b""}, {"": b""}
-        for word in set(words).difference(self.known):
-            self.known[word] = self._word(word)
-        return b"".join(map(self.known.__getitem__, words))
+        return b"".join(self.known.of(words))
 
 
 def _token_pieces(spark: SparkSession, text: Column, path: str, size: int) -> Column:

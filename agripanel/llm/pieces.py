@@ -9,8 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Words whose counts a worker keeps; beyond it the table starts afresh.
-KEPT_WORDS = 500_000
+from agripanel.llm.word_table import WordTable
 
 
 class PieceCounter:
@@ -67,10 +66,7 @@ class PieceCounter:
                     left = self.fail[left]
                 if left is not None:
                     self.fail[node], self.popped[node] = self.next[left][letter], popped
-        self.counts: dict[str, int] = {}
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"counts": {}}
+        self.counts = WordTable(self.word)
 
     def word(self, word: str) -> int:
         """How many pieces one word has."""
@@ -97,13 +93,7 @@ class PieceCounter:
 
     def text(self, text: str | None) -> int:
         """How many pieces the words of a text have together."""
-        words = text.split() if text else []
-        counts = self.counts
-        if len(counts) > KEPT_WORDS:
-            counts.clear()
-        for word in set(words).difference(counts):
-            counts[word] = self.word(word)
-        return sum(map(counts.__getitem__, words))
+        return sum(self.counts.of(text.split())) if text else 0
 
 
 def read_vocabulary(path: str) -> tuple[list[str], list[str], bool]:

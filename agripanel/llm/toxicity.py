@@ -11,13 +11,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agripanel.llm.word_table import WordTable
 from agripanel.session import cut_lineage
 
 # Bounds of the training sample: toxic examples and unlabelled texts.
 TOXIC_EXAMPLES = 4000
 UNLABELLED_TEXTS = 12000
-# Words whose features a worker keeps; beyond it the table starts afresh.
-KEPT_WORDS = 500_000
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -37,19 +36,15 @@ class WordModel:
 
     def __init__(self, weights: dict[int, float], bias: float):
         self.weights, self.bias = weights, bias
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = WordTable(self._telling)
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}}
+    def _telling(self, word: str) -> tuple[int, ...]:
+        return tuple(k for k in word_features(word) if k in self.weights)
 
     def score(self, text: str | None) -> float:
         """From 0 to 1, higher for texts more likely to be toxic."""
-        words = set(WORD.findall((text or "").lower()))
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        for word in words.difference(self.known):
-            self.known[word] = tuple(k for k in word_features(word) if k in self.weights)
-        found = set().union(*filter(None, map(self.known.__getitem__, words)))
+        words = list(set(WORD.findall((text or "").lower())))
+        found = set().union(*filter(None, self.known.of(words)))
         return 1 / (1 + math.exp(-max(-60.0, min(60.0, self.bias + sum(self.weights[k] for k in sorted(found))))))
 
 

@@ -33,3 +33,8 @@ class WordTable:
             self.known[word] = value = self.make(word) if value is None else value
             self.bytes += ENTRY_BYTES + getsizeof(word) + getsizeof(value)
         return map(self.known.__getitem__, words)
+
+    def one(self, word: str) -> Any:
+        """The value of a single word."""
+        value = self.known.get(word)
+        return next(self.of([word])) if value is None else value

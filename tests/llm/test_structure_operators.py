@@ -155,3 +155,13 @@ def test_urls_are_judged_by_the_longest_rule_or_the_list(spark, part_hosts, most
         11: ("Äb.net", "/es/:// z", "net/es/", "block"), 12: ("é.bad.org\n", "/es/", None, "allow"), 13: ("a.com", "/x", "com/", "allow")}
     none = url_filter.judge_urls(pages.where("page_id < 0"), RULES, listed.where("host = ''"), part_hosts, most_bytes)
     assert none.columns == ["page_id", "host", "path", "rule", "verdict"] and none.count() == 0
+
+
+def test_a_full_word_table_keeps_words_that_recur():
+    from agripanel.llm.word_table import WordTable
+    made = []
+    table = WordTable(lambda w: made.append(w) or len(w), most_bytes=2000)
+    for i in range(500):
+        assert list(table.of(["often", f"rare{i}", "often", ""])) == [5, len(f"rare{i}"), 5, 0]
+        assert table.bytes < 3000 and len(table.known) + len(table.older) < 60
+    assert made.count("often") == 1 and len(made) == 502 and table.one("once more") == 9
