@@ -189,7 +189,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = (met.join(classes.select("node", "outline"), "node").join(groups, "node", "left")
               .select("node", "outline", F.coalesce("component", "node").alias("in")))
     members = (members.join(placed.select(F.col("node").alias("a"), F.col("in").alias("a_in"), F.col("outline").alias("a_outline")), "a")
-               .join(placed.select(F.col("node").alias("b"), F.col("in").alias("b_in")), "b"))
+               .join(centres.select("key", "b").join(placed.select(F.col("node").alias("b"), F.col("in").alias("b_in")), "b").select("key", "b_in"), "key"))
     parts = ("", "_size", "_common", "_in", "_outline")
     members = cut_lineage(members.select("key", *[f"a{c}" for c in parts], (F.col("a") == F.col("b")).alias("centre"),
                                          (F.col("a_in") != F.col("b_in")).alias("apart"))).where("not centre")
