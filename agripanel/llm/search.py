@@ -59,20 +59,23 @@ def best_in_block(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.Data
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
 
 
-def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
+def top_k(vectors: DataFrame, is_query: Column, k: int = 5, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
     """The ``k`` vectors with the highest inner product for every query vector.
 
     ``vectors`` has ``vec_id`` and whole-number ``terms``, see ``whole_terms``.  All vectors
-    but the query itself are candidates.  Candidates lie in blocks of about 2048; the queries
-    go to each block, and only each block's ``k`` best are merged.  Rows with a null id or null
+    but the query itself are candidates.  Candidates lie in blocks of about 2048, and so do the
+    queries.  Every pair of blocks is a task of its own, and only its ``k`` best are merged.  Rows with a null id or null
     terms take no part, and rows repeated under one id count once.  Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.
     """
     vectors = vectors.where("vec_id is not null and terms is not null").groupBy("vec_id").agg(F.min("terms").alias("terms"))
-    blocks = max(1, -(-vectors.count() // BLOCK_VECTORS))
-    block = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    queries = vectors.where(is_query).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    found = queries.groupBy("block").cogroup(block.groupBy("block")).applyInPandas(
+    sizes = vectors.agg(F.count("*"), F.count_if(is_query)).first()
+    blocks, parts = (max(1, -(-n // block_vectors)) for n in sizes)
+    dealt = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    queries = vectors.where(is_query).withColumn("part", dealt(parts, 1)).withColumn("block", each(blocks))
+    block = vectors.withColumn("block", dealt(blocks, 0)).withColumn("part", each(parts))
+    found = queries.groupBy("block", "part").cogroup(block.groupBy("block", "part")).applyInPandas(
         lambda q, b: best_in_block(q, b, k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
