@@ -42,11 +42,16 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unquote(role), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
+def write_turn(role: str, text: str) -> tuple[str, str]:
+    """The opening mark of a turn and its text, escaped; ``</turn>`` closes it."""
+    return f"<turn {quote(role, safe=' ')}>\n", escape(text)
+
+
 def format_window(repeated: list[Turn], new: list[Turn]) -> tuple[str, list[tuple[int, int]]]:
     """The text of a window, and where in it the assistant's new texts stand."""
     parts, spans, at = [], [], 0
     for i, turn in enumerate(repeated + new):
-        head, text = f"<turn {quote(turn.role, safe=' ')}>\n", escape(turn.text)
+        head, text = write_turn(turn.role, turn.text)
         if turn.role == "assistant" and i >= len(repeated):
             spans.append((at + len(head), at + len(head) + len(text)))
         parts.append(f"{head}{text}</turn>\n")
@@ -58,8 +63,9 @@ def windows(turns: Iterable[Turn], budget: int = WINDOW_TOKENS, history: int = H
     """Cut a conversation into windows of repeated and new turns, holding one window at a time.
 
     A window opens with the system turn and up to ``history`` earlier turns that leave half
-    the budget free.  Running sums of tokens then tell how many new turns fit.  Turns are
-    never cut: one that is too long has a window to itself and its opening turns.
+    the budget free, and room for the next turn.  Running sums of tokens then tell how many new
+    turns fit.  Turns are never cut: only one that is too long together with the system turn
+    exceeds the budget, and has no other turn beside it.
     """
     system: list[Turn] = []
     recent: deque[Turn] = deque(maxlen=history)
@@ -73,7 +79,7 @@ def windows(turns: Iterable[Turn], budget: int = WINDOW_TOKENS, history: int = H
             opening, total = list(system), sum(x.tokens for x in system)
             back = []
             for old in reversed(recent):
-                if total + old.tokens > budget // 2:
+                if total + old.tokens > min(budget // 2, budget - turn.tokens):
                     break
                 back.append(old)
                 total += old.tokens
@@ -105,7 +111,8 @@ def format_conversations(conversations: DataFrame, budget: int = WINDOW_TOKENS,
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False))
         for conv_id, own in groupby(rows, key=lambda row: row.conv_id):
-            turns = (Turn(row.role, row.text, counter.value.text(row.text)) for row in own)
+            # Marks and escapes count too.
+            turns = (Turn(row.role, row.text, counter.value.text("".join(write_turn(row.role, row.text)) + "</turn>")) for row in own)
             for i, (repeated, new) in enumerate(windows(turns, budget, history)):
                 text, spans = format_window(repeated, new)
                 yield pd.DataFrame({"conv_id": [conv_id], "window": [i], "text": [text],
