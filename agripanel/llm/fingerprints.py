@@ -17,8 +17,6 @@ ANCHORS = [
 MARK = "\x01"
 # Letters without a common word after which every word starts a chain.
 LONG_STRETCH = 64
-# Sets whose sizes rule out this likeness are not compared.
-LEAST_LIKENESS = 0.2
 
 
 def signatures(text: Column) -> Column:
@@ -49,13 +47,7 @@ def fingerprint(members: Column) -> Column:
     return F.array_join(F.transform(members, lambda x: F.lpad(F.hex(x), 8, "0")), "")
 
 
-def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
-    """Jaccard likeness of two signature sets, from 0 to 1; two empty sets are alike.
-
-    It can be no more than the smaller size over the larger.  Pairs for which that is
-    below ``least`` lie in different partitions by length: they are not compared and get 0.
-    """
-    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard likeness of two signature sets, from 0 to 1; two empty sets are alike."""
     common = F.size(F.array_intersect(a, b))
-    return (F.when(large == 0, 1.0).when(small < least * large, 0.0)
-            .otherwise(common / (F.size(a) + F.size(b) - common)))
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(common / (F.size(a) + F.size(b) - common))

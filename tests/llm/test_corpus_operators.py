@@ -283,13 +283,14 @@ def test_copies_of_a_toxic_text_do_not_crowd_out_other_insults(spark):
     assert np.mean([r.predicted == (r.doc_id % 10 == 0) for r in got]) > 0.98
 
 
-def test_search_matches_full_products(spark):
+@pytest.mark.parametrize("block", [2048, 4])
+def test_search_matches_full_products(spark, block):
     made = np.random.default_rng(2).integers(-2, 3, (300, 8))
     rows = [(i, v.tolist()) for i, v in enumerate(made / 256)]
     rows += [(900, None), (901, [None] * 8), (902, [float("nan")] * 8), (None, [0.0] * 8), (903, [])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").select(
         "vec_id", search.whole_terms(F.col("embedding")).alias("terms"))
-    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in search.top_k(vectors, F.col("vec_id") % 50 == 0).collect()}
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in search.top_k(vectors, F.col("vec_id") % 50 == 0, block_vectors=block).collect()}
     ids = [*range(300), 903]
     product_of = lambda a, b: int(made[a] @ made[b]) if b < 300 else 0
     for q in range(0, 300, 50):
@@ -319,6 +320,21 @@ def test_chat_windows_round_trip(spark):
     assert chat.format_conversations(talks.limit(0)).count() == 0
 
 
+def test_chat_windows_keep_to_their_budget(spark):
+    turn = lambda n, role="user": chat.Turn(role, "", n)
+    sizes = lambda turns, budget: [[x.tokens for x in old + new] for old, new in chat.windows(turns, budget)]
+    assert sizes([turn(900), turn(100), turn(1500)], 2048) == [[900, 100], [100, 1500]]
+    assert sizes([turn(50, "system"), turn(900), turn(100), turn(2040), turn(5)], 2048) == [[50, 900, 100], [50, 2040], [50, 5]]
+    pick = random.Random(9)
+    rows = [(c, t, "system" if t == 0 and c % 2 else "user", pick.choice(FORGED) + prose(t, pick.choice([5, 40, 150]))) for c in range(6) for t in range(25)]
+    talks = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    counter = pieces.PieceCounter(*pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    for row in chat.format_conversations(talks, budget=600).collect():
+        turns = chat.read_turns(row.text)
+        assert row.n_tokens == counter.text(row.text)
+        assert row.n_tokens <= 600 or len([t for t in turns if t[0] != "system"]) == 1
+
+
 def chains(text):
     """Pairs of content words after a common word or in a long stretch without one, by reading word for word."""
     stretches, ends = [[]], []
@@ -357,8 +373,7 @@ def test_fingerprints_match_chains_read_word_for_word(spark, odd):
     for r in spark.createDataFrame(rows, "a string, b string").select("a", "b", own.alias("own"), fingerprints.likeness(own, edit).alias("near")).collect():
         a, b = chains(r.a), chains(r.b)
         assert len(r.own) == len(a)
-        compared = min(len(a), len(b)) >= fingerprints.LEAST_LIKENESS * max(len(a), len(b))
-        assert r.near == pytest.approx(len(a & b) / len(a | b) if compared else 0)
+        assert r.near == pytest.approx(len(a & b) / len(a | b))
 
 
 def test_fingerprints_of_odd_rows(spark, odd):
@@ -421,4 +436,3 @@ def test_jobs_run_on_tables_with_odd_rows(spark, data_root, job):
 def test_digest_of_formatted_turns_is_stable():
     text, spans = chat.format_window([], [chat.Turn("assistant", "a</turn>", 1)])
     assert text == "<turn assistant>\na<\\/turn></turn>\n" and spans == [(17, 26)]
-    assert hashlib.sha256(text.encode()).hexdigest()
