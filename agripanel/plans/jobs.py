@@ -206,6 +206,11 @@ def reconcile_prices(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(quotes.reconcile_prices(Tables(spark, folder).price_quotes), folder, "reconciled_prices")
 
 
+def fill_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of three ways of filling missing prices, measured on known ones."""
+    return quotes.fill_accuracy(cut_lineage(quotes.current_prices(Tables(spark, folder).price_quotes)))
+
+
 def seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal index of every market's price by calendar month."""
     return quotes.seasonal_profile(cut_lineage(quotes.reconcile_prices(Tables(spark, folder).price_quotes)))

@@ -90,6 +90,32 @@ def reconcile_prices(quotes: DataFrame, start: dt.date = SPAN_START, end: dt.dat
     return last.select("*", F.coalesce(*WITNESSES).alias("price"), source.alias("source"), (100 * (F.greatest(*WITNESSES) - least) / least).alias("spread"))
 
 
+def fill_accuracy(prices: DataFrame) -> DataFrame:
+    """How well three ways of filling a missing price restore known ones, each hidden in turn.
+
+    ``month_median`` takes the other markets' median of the month, ``carry`` the market's latest earlier
+    price (or its earliest later one) and ``market_mean`` the mean of its other prices.  Hiding a price
+    moves a month's median by one place at most, so three middle prices serve all of a month's markets.
+    """
+    month, series = Window.partitionBy("commodity", "month"), Window.partitionBy("commodity", "market")
+    rows = prices.select(*CELL, "price", F.row_number().over(month.orderBy("price")).alias("place"), F.count("*").over(month).alias("n"))
+    low, high = F.floor(F.col("n") / 2), F.floor((F.col("n") + 1) / 2)
+    middle = rows.groupBy("commodity", "month").agg(*[F.max(F.when(F.col("place") == low + i, F.col("price"))).alias(f"v{i}") for i in range(3)])
+    value = lambda k: F.element_at(F.array("v0", "v1", "v2"), (k - low + (k >= F.col("place")).cast("int") + 1).cast("int"))
+    order = series.orderBy("month")
+    others = F.count("*").over(series) - 1
+    guesses = {"month_median": F.when(F.col("n") > 1, (value(low) + value(high)) / 2),
+               "carry": F.coalesce(F.lag("price").over(order), F.lead("price").over(order)),
+               "market_mean": F.when(others > 0, (F.sum("price").over(series) - F.col("price")) / others)}
+    filled = rows.join(F.broadcast(middle), ["commodity", "month"]).select(  # a row for each crop and month
+        "commodity", "price", F.array(*[F.struct(F.lit(m).alias("method"), g.alias("guess")) for m, g in guesses.items()]).alias("g"))
+    each = filled.select("commodity", "price", F.inline("g"))
+    error = F.col("guess") - F.col("price")
+    return each.groupBy("commodity", "method").agg(
+        F.count("guess").alias("n"), F.count_if(F.col("guess").isNull()).alias("n_missing"),
+        F.round(F.sqrt(F.avg(error * error)), 4).alias("rmse"), F.round(100 * F.avg(F.abs(error) / F.col("price")), 4).alias("mape"))
+
+
 def seasonal_profile(reconciled: DataFrame) -> DataFrame:
     """How far above or below its yearly level each market's price usually is, by calendar month.
 
@@ -149,3 +175,12 @@ t AS (SELECT commodity, market, avg(mid) AS mean, count(*) AS k FROM q GROUP BY
 SELECT g.commodity, g.market, CAST(i AS INT) AS month_num, coalesce(q.n, 0) AS n_years, CASE WHEN t.k = 12 THEN 100 * q.mid / t.mean END AS seasonal_index
 FROM (SELECT DISTINCT commodity, market FROM r) g CROSS JOIN range(1, 13) u(i)
 LEFT JOIN q ON q.commodity = g.commodity AND q.market = g.market AND q.m = i LEFT JOIN t ON t.commodity = g.commodity AND t.market = g.market"""
+
+FILL_ACCURACY_SQL = f"""WITH p AS ({CURRENT_PRICES_SQL}),
+g AS (SELECT a.commodity, 'month_median' AS method, a.price, median(b.price) AS guess
+      FROM p a LEFT JOIN p b ON a.commodity = b.commodity AND a.month = b.month AND a.market <> b.market GROUP BY a.commodity, a.market, a.month, a.price
+  UNION ALL SELECT commodity, 'carry', price, coalesce(lag(price) OVER w, lead(price) OVER w) FROM p WINDOW w AS (PARTITION BY commodity, market ORDER BY month)
+  UNION ALL SELECT a.commodity, 'market_mean', a.price, avg(b.price)
+      FROM p a LEFT JOIN p b ON a.commodity = b.commodity AND a.market = b.market AND a.month <> b.month GROUP BY a.commodity, a.market, a.month, a.price)
+SELECT commodity, method, count(guess) AS n, count(*) - count(guess) AS n_missing, round(sqrt(avg((guess - price) ** 2)), 4) AS rmse,
+  round(100 * avg(abs(guess - price) / price), 4) AS mape FROM g GROUP BY ALL"""

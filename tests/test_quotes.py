@@ -87,6 +87,15 @@ def test_constant_prices_have_no_season(spark):
     assert len(short) == 12 and all(r["seasonal_index"] is None for r in short)
 
 
+def test_hidden_prices_are_filled_from_the_others(spark):
+    rows = [("m", dt.date(2021, i + 1, 1), p) for i, p in enumerate([100.0, 110.0, 150.0])] + [("n", dt.date(2021, 1, 1), 104.0)]
+    df = spark.createDataFrame([("soybean", *r) for r in rows], "commodity string, market string, month date, price double")
+    got = {r["method"]: tuple(r)[2:] for r in quotes.fill_accuracy(df).collect()}
+    rmse = lambda *e: round((sum(x * x for x in e) / len(e)) ** 0.5, 4)
+    assert got["carry"][:3] == (3, 1, rmse(10, 10, 40)) and got["market_mean"][:3] == (3, 1, rmse(30, 15, 45))
+    assert got["month_median"] == (2, 2, 4.0, round(50 * (4 / 100 + 4 / 104), 4))
+
+
 def test_crop_figures_in_too_large_a_unit_are_multiplied(spark):
     rows = [("s", 2020 + i, a, p, 1.0) for i, (a, p) in enumerate([(500.0, 9.0), (520.0, 0.0), (5.1, 0.0), (0.0, 0.0)])]
     rows += [("one", 2020, 3.0, 100.0, 1.0), ("one", 2021, 0.0, 1.0, 1.0)]
