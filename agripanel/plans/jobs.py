@@ -16,7 +16,7 @@ from agripanel.functions.periods import SPAN_END
 from agripanel.operators import collinearity, forest
 from agripanel.operators.grid import densify
 from agripanel.operators.states import canonical_states as _canonical_states
-from agripanel.plans import arrivals, drivers, features, forecasting, national, outlook, panel, prices, quotes, reports
+from agripanel.plans import arrivals, drivers, features, forecasting, links, national, outlook, panel, pooled, prices, quotes, reports
 from agripanel.session import cut_lineage, run_folder, save_table, save_tables, work_dir
 from agripanel.sources import pages
 from agripanel.sources.tables import Tables, folder_version, table_path
@@ -221,6 +221,14 @@ def repair_crop_units(spark: SparkSession, folder: str) -> DataFrame:
     return national.repair_crop_units(build_crop_stats(spark, folder))
 
 
+def market_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The markets of its own state that each market's soybean price moves most like."""
+    t = Tables(spark, folder)
+    states = prices.clean_target_prices(t.price_quotes, t.state_aliases).groupBy("market").agg(F.max("state").alias("state"))
+    current = quotes.current_prices(t.price_quotes.where(F.col("commodity") == prices.TARGET_COMMODITY))
+    return links.market_links(current, cut_lineage(states))
+
+
 def driver_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     """How many months each driver runs ahead of every market's price."""
     return drivers.lead_times(build_panel(spark, folder))
@@ -634,6 +642,22 @@ def forecast_next_year(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(banded, folder, "forecast_next_year")
 
 
+def state_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of 2024 and 2025 per state with a band, from forecasts of all its markets; saved and read back.
+
+    After gap filling only a column without any value in a market is still null there.  It becomes constant
+    and so has no part in that market's models.
+    """
+    rows = features.derived_ratios(feature_frame(spark, folder))
+    forecasts = cut_lineage(outlook.forecast_from_origins(rows, selected_features(spark, folder), _panel_params(spark, folder)))
+    return save_table(outlook.state_outlook(forecasts, build_panel(spark, folder), clean_arrivals(spark, folder)), folder, "state_outlook")
+
+
+def pooled_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of 2024 for every market by one model of them all, saved and read back."""
+    return save_table(pooled.pooled_forecast(build_panel(spark, folder)), folder, "pooled_forecast")
+
+
 def mlp_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
     """How long each market's network learns before held-back months gain no more, and its error on 2024."""
     rows = _eligible_rows(spark, folder)
