@@ -396,9 +396,11 @@ def test_licences_match_a_comparison_with_every_template(spark, odd, none):
     lines += [prose(i, 1 + i) for i in range(30)]
     docs = spark.createDataFrame([(i, f"{prose(i, 20)}\n{x}\nof the") for i, x in enumerate(lines)], "doc_id long, text string")
     got = {(r.doc_id, r.license): round(r.dice, 9) for r in licenses.scan_licenses(docs).collect()}
+    telling = [licenses.telling_pairs(text) for _, text in licenses.TEMPLATES]
+    agree = lambda line, own: set().union(*telling) & set(licenses.word_pairs(line)) == own
     expected = {}
     for i, line in enumerate(lines):
-        score, _, name = max((dice(line, text), -n, name) for n, (name, text) in enumerate(licenses.TEMPLATES))
+        score, _, name = max((dice(line, text) * agree(line, telling[n]), -n, name) for n, (name, text) in enumerate(licenses.TEMPLATES))
         if score >= 0.8:
             expected[i, name] = round(score, 9)
     assert got == expected and len(got) > 50
@@ -428,6 +430,21 @@ def test_licences_amid_other_text(spark):
     assert got == {(i, name) for i, (_, name) in enumerate(cases) if name}
 
 
+def test_related_licences_keep_their_own_names(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+           "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    commons = "This work is licensed under a Creative Commons Attribution{} License."
+    # Made-up notices, each alone on a line or amid other words.
+    cases = [(gnu.format("library", "Lesser ", "2.1"), "LGPL-2.1"), (gnu.format("program", "Lesser ", "3"), "LGPL-3.0"), (gnu.format("program", "Affero ", "3"), "AGPL-3.0"),
+             (gnu.format("library", "Library ", "2"), "LGPL-2.0"), (gnu.format("library", "", "2"), "GPL-2.0"), (gnu.format("program", "", "3"), "GPL-3.0"),
+             (commons.format("-NoDerivatives 4.0 International"), "CC-BY-ND-4.0"), (commons.format(" 3.0 Unported"), "CC-BY-3.0"), (commons.format(" 2.5 Generic"), None),
+             (commons.format("-NonCommercial-ShareAlike 4.0 International"), "CC-BY-NC-SA-4.0"), ("Licensed under CC BY-NC-ND 3.0.", "CC-BY-NC-ND-3.0"),
+             ("Licensed under CC BY 4.0.", "CC-BY-4.0"), ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0")]
+    texts = [t for text, _ in cases for t in (f"One line.\n{text}\nAnother", f"The tool came in spring. {text} It was a warm year for all of us.")]
+    got = {(r.doc_id, r.license) for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {(2 * i + k, name) for i, (_, name) in enumerate(cases) if name for k in (0, 1)}
+
+
 @pytest.mark.parametrize("job", [jobs.license_scan, jobs.shard_plan, jobs.source_mixture, jobs.nearest_vectors, jobs.token_counts])
 def test_jobs_run_on_tables_with_odd_rows(spark, data_root, job):
     assert job(spark, os.path.join(data_root, "odd")).count() > 0
