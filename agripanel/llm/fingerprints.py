@@ -13,33 +13,36 @@ ANCHORS = [
     "au", "avec", "dans", "de", "des", "du", "en", "est", "et", "la", "le", "les", "par", "pour", "que", "qui", "sur", "un", "une",
     "al", "con", "del", "el", "es", "las", "lo", "los", "no", "para", "por", "se", "su", "y",
 ]
-# Stands for a common word, right before the content word that follows it.
-MARK = "\x01"
-# Letters without a common word after which every word starts a chain.
-LONG_STRETCH = 64
+# Stands for a common word, right before the content word that follows it; texts in lower case don't hold it.
+MARK = "X"
+# One in so many content words starts a chain wherever it stands.
+PICKED = 4
+# The first letter after the Latin ones.  The common words are all Latin, so words from here on always start a chain.
+BEYOND_LATIN = "\u0370"
 
 
 def signatures(text: Column) -> Column:
-    """The distinct chains of two content words that follow a common word, as sorted 32-bit hashes.
+    """The distinct chains of two content words, as sorted 32-bit hashes.
 
-    Case and punctuation do not count.  The start of a text counts as a common word, so
-    every text with a content word has a chain.  In a long stretch without a common word, and in a
-    text that has none, every word starts a chain, so that texts of any language count as a whole.  Other texts have their own hash as the only
-    member, and null or empty ones have none.
+    A content word starts a chain if it follows a common word, if its hash picks it or if it isn't in Latin
+    letters.  So texts of any language count as a whole, and an edit changes only the chains around it.
+    Case and punctuation do not count.  The start of a text counts as a common word, so every text with
+    a content word has a chain.  Other texts have their own hash as the only member, and null or empty ones have none.
     """
     text = F.coalesce(text, F.lit(""))
-    word, gap = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}]+"
+    gap = r"[^\p{L}\p{N}]+"
     marked = F.regexp_replace(F.concat(F.lit("the "), F.lower(text)),
                               rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(ANCHORS)})(?:{gap}|$)", f" {MARK}")
-    stretches = F.split(marked, MARK)  # the first one is what stands before the start
-    every = lambda x: F.regexp_replace(x, r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}])", MARK)
-    marked = F.transform(F.array(stretches), lambda parts: F.array_join(F.transform(
-        parts, lambda x: F.when((F.length(x) > LONG_STRETCH) | (F.size(parts) == 2), every(x)).otherwise(x)), MARK))[0]
-    chains = F.regexp_extract_all(marked, F.lit(f"{MARK}(?=({word}(?:{gap}{word})?))"), F.lit(1))
     short = lambda x: F.shiftrightunsigned(F.xxhash64(x), 32)
-    found = F.array_sort(F.array_distinct(F.transform(chains, lambda x: short(F.regexp_replace(x, gap, " ")))))
+    bare = lambda w: F.ltrim(w, F.lit(MARK))
+    starts = lambda w: w.startswith(MARK) | (w >= BEYOND_LATIN) | (F.pmod(F.xxhash64(w), F.lit(PICKED)) == 0)
+    chain = lambda w, after: F.when(starts(w), short(F.concat_ws(" ", bare(w), bare(after))))
+    content = F.filter(F.split(marked, gap), lambda w: ~w.isin("", MARK))
+    # Both are bound as variables, so that they are made only once.
+    chains = F.transform(F.array(content), lambda words: F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), chain))[0]
     rest = F.when(text == "", F.array().cast("array<long>")).otherwise(F.array(short(text)))
-    return F.when(marked.rlike(f"{MARK}{word}"), found).otherwise(rest)
+    return F.transform(F.array(F.array_sort(F.array_distinct(F.array_compact(chains)))),
+                       lambda found: F.when(F.size(found) > 0, found).otherwise(rest))[0]
 
 
 def fingerprint(members: Column) -> Column:

@@ -335,19 +335,13 @@ def test_chat_windows_keep_to_their_budget(spark):
         assert row.n_tokens <= 600 or len([t for t in turns if t[0] != "system"]) == 1
 
 
-def chains(text):
-    """Pairs of content words after a common word or in a long stretch without one, by reading word for word."""
-    stretches, ends = [[]], []
-    for word in re.finditer(r"[^\W_]+", text.lower()):
-        if word[0] in fingerprints.ANCHORS:
-            stretches.append([])
-            ends.append(word.start() + 1)
-        else:
-            stretches[-1].append(word)
-    content = []
-    for own, end in zip(stretches, [*ends, len(text)], strict=True):
-        every = len(stretches) == 1 or own and end - own[0].start() > fingerprints.LONG_STRETCH
-        content += [(word[0], every or i == 0) for i, word in enumerate(own)]
+def chains(text, picked):
+    """Pairs of content words, read word for word; ``picked`` holds those that start a pair wherever they stand."""
+    content, after = [], True
+    for word in re.findall(r"[^\W_]+", text.lower()):
+        if word not in fingerprints.ANCHORS:
+            content.append((word, after or word in picked))
+        after = word in fingerprints.ANCHORS
     return {(w, *(x for x, _ in content[i + 1:i + 2])) for i, (w, starts) in enumerate(content) if starts}
 
 
@@ -369,13 +363,26 @@ def test_fingerprints_match_chains_read_word_for_word(spark, odd):
     words = ["the", "Of", "und", "fox,", "dog.", "Feld", "old", "barn!", "été", "x1", "ran"]
     texts = [" ".join(pick.choice(words) for _ in range(pick.randrange(3, 60))) + " end" for _ in range(80)]
     rows = [(t, edited(t, pick.randrange(3), i)) for i, t in enumerate(texts)]
+    seen = {(w,) for pair in rows for t in pair for w in re.findall(r"[^\W_]+", t.lower())}
+    picked = {r.w for r in spark.createDataFrame(sorted(seen), "w string").where(F.pmod(F.xxhash64("w"), F.lit(fingerprints.PICKED)) == 0).collect()}
+    assert 0 < len(picked) < len(seen)
     own, edit = (fingerprints.signatures(F.col(c)) for c in "ab")
     for r in spark.createDataFrame(rows, "a string, b string").select("a", "b", own.alias("own"), fingerprints.likeness(own, edit).alias("near")).collect():
-        a, b = chains(r.a), chains(r.b)
+        a, b = chains(r.a, picked), chains(r.b, picked)
         assert len(r.own) == len(a)
         assert r.near == pytest.approx(len(a & b) / len(a | b))
 
 
+def test_one_more_word_changes_few_chains(spark):
+    """Made-up text without common words, of about the lengths where a rule by length would turn."""
+    pick = random.Random(4)
+    for n in (6, 7, 8, 9, 40):
+        text = [f"{pick.choice(['feld', 'korn', 'markt', 'regen'])}{i}" for i in range(n)]
+        rows = spark.createDataFrame([(" ".join(text), " ".join([*text[:n // 2], "neu", *text[n // 2:]]))], "a string, b string")
+        a, b = (set(x) for x in rows.select(*(fingerprints.signatures(F.col(c)) for c in "ab")).first())
+        assert len(a ^ b) <= 3
+
+
 def test_fingerprints_of_odd_rows(spark, odd):
     found = odd.select(fingerprints.fingerprint(fingerprints.signatures(F.col("text"))).alias("f"), "doc_id").collect()
     by_id = {r.doc_id: r.f for r in found}
