@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from struct import pack
 from unicodedata import is_normalized
 
 import numpy as np
@@ -19,10 +20,17 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 # Pieces that one task packs together.  A group leaves about one sequence part-filled.
 GROUP_PIECES = 8192
+# What a worker remembers of whole words and of their parts, each at most twice this.
+WORD_BYTES, PART_BYTES = 40 << 20, 12 << 20
 # Letters whose lower case depends on their place, or is more than one letter.
 SPECIAL_CASE = re.compile("[\u03a3\u0130]")
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    return pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Token ids of whole texts, with each word encoded once per worker.
 
@@ -44,7 +52,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(self.definition)
         self.model = self.tokenizer.model
-        self.known, self.parts = WordTable(self._word), WordTable(self._part)
+        # Most words are plain and stand in the first table alone; the second has the parts of marked or capitalised ones.
+        self.known, self.parts = WordTable(self._word, WORD_BYTES), WordTable(self._part, PART_BYTES)
         # How the vocabulary spells the bytes of letters beyond ASCII, which all start at 128 or more.
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         sample = "".join(chr(c) for c in range(0x80, 0x800)) + "\u0800\u1000\u2000\u3000\u4000\u5000\u6000\u7000\u8000\u9000\ua000\ub000\uc000\uf900"
@@ -53,13 +62,18 @@ class WordEncoder:
     def _part(self, part: str) -> bytes:
         """The ids of one run of letters or of punctuation."""
         text = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.model.tokenize(text)], "<u4").tobytes()
+        return id_bytes([t.id for t in self.model.tokenize(text)])
 
     def _word(self, word: str) -> bytes:
         letters = word.rstrip(",.!?;:")
-        if (letters.isalpha() or not letters) and is_normalized("NFC", letters) and not SPECIAL_CASE.search(letters):
-            return self.parts.one(letters.lower()) + self.parts.one(word[len(letters):])
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if (letters.isalpha() or not letters) and (
+                letters.isascii() or is_normalized("NFC", letters) and not SPECIAL_CASE.search(letters)):
+            lower = letters.lower()
+            if lower == word:  # the table of whole words keeps it
+                return self._part(word)
+            ids = self.known.known.get(lower) or self.parts.one(lower)
+            return ids if letters == word else ids + self.parts.one(word[len(letters):])
+        return id_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
@@ -159,10 +173,10 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = SE
                 F.monotonically_increasing_id().alias("_row")))
     groups = max(1, round(pieces.count() / GROUP_PIECES))
 
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+    def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
         bins, offsets = best_fit(rows["length"].to_numpy(), size)
         return pd.DataFrame({"_row": rows["_row"], "sequence_id": rows["_group"] * 2**32 + bins, "offset": offsets})
 
     placed = (pieces.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(groups)).alias("_group"))
-              .groupBy("_group").applyInPandas(pack, "_row long, sequence_id long, offset long"))
+              .groupBy("_group").applyInPandas(pack_group, "_row long, sequence_id long, offset long"))
     return pieces.join(placed, "_row").drop("_row")

@@ -24,17 +24,30 @@ class WordTable:
     def __reduce__(self):
         return WordTable, (self.make, self.most_bytes)
 
-    def of(self, words: list[str]) -> Iterator[Any]:
-        """The values of ``words``, in their order; all of them stay in ``known`` until the next call."""
+    def _find(self, word: str) -> Any:
+        """The value of a word that is not in ``known``, from the table put aside or else made; it is kept."""
+        value = self.older.pop(word, None) if self.older else None
+        if value is None:
+            value = self.make(word)
+        self.known[word] = value
+        self.bytes += ENTRY_BYTES + getsizeof(word) + getsizeof(value)
+        return value
+
+    def _make_room(self) -> None:
         if self.bytes > self.most_bytes:
             self.older, self.known, self.bytes = self.known, {}, 0
+
+    def of(self, words: list[str]) -> Iterator[Any]:
+        """The values of ``words``, in their order; all of them stay in ``known`` until the next call."""
+        self._make_room()
         for word in set(words).difference(self.known):
-            value = self.older.pop(word, None)
-            self.known[word] = value = self.make(word) if value is None else value
-            self.bytes += ENTRY_BYTES + getsizeof(word) + getsizeof(value)
+            self._find(word)
         return map(self.known.__getitem__, words)
 
     def one(self, word: str) -> Any:
         """The value of a single word."""
         value = self.known.get(word)
-        return next(self.of([word])) if value is None else value
+        if value is None:
+            self._make_room()
+            value = self._find(word)
+        return value

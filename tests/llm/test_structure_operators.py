@@ -165,3 +165,17 @@ def test_a_full_word_table_keeps_words_that_recur():
         assert list(table.of(["often", f"rare{i}", "often", ""])) == [5, len(f"rare{i}"), 5, 0]
         assert table.bytes < 3000 and len(table.known) + len(table.older) < 60
     assert made.count("often") == 1 and len(made) == 502 and table.one("once more") == 9
+
+
+def test_plain_words_are_remembered_once():
+    from pathlib import Path
+
+    from agripanel.llm.packing import WordEncoder
+
+    encoder = WordEncoder(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8"))
+    text = "harvest Harvest harvest, Market. été Été !"
+    ids = encoder.encode(text)
+    assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert {"été", "harvest"} <= set(encoder.known.known) and "market" in encoder.parts.known
+    encoder.encode("plain")
+    assert "plain" not in encoder.parts.known
