@@ -22,6 +22,8 @@ END_ID = 1
 GROUP_PIECES = 8192
 # What a worker remembers of whole words and of their parts, each at most twice this.
 WORD_BYTES, PART_BYTES = 40 << 20, 12 << 20
+# Marks that the tokenizer takes together where they follow one another; none stands in a special token.
+MARKS = ",.!?;:*#&"
 # Letters whose lower case depends on their place, or is more than one letter.
 SPECIAL_CASE = re.compile("[\u03a3\u0130]")
 
@@ -65,7 +67,7 @@ class WordEncoder:
         return id_bytes([t.id for t in self.model.tokenize(text)])
 
     def _word(self, word: str) -> bytes:
-        letters = word.rstrip(",.!?;:")
+        letters = word.rstrip(MARKS)
         if (letters.isalpha() or not letters) and (
                 letters.isascii() or is_normalized("NFC", letters) and not SPECIAL_CASE.search(letters)):
             lower = letters.lower()
