@@ -25,12 +25,16 @@ def lead_times(panel: DataFrame, drivers: list[str] = DRIVERS, longest: int = LO
     recent = F.collect_list(F.struct(*[F.coalesce(c, F.lit(float("nan"))).alias(c) for c in drivers])).over(series.rowsBetween(-longest, 0))
     rows = changes.select("market", "price", F.reverse(recent).alias("recent"))
     rows = rows.select("market", "price", F.posexplode("recent").alias("lead", "x"))
-    values = F.array(*[F.struct(F.lit(c).alias("driver"), F.nanvl(F.col(f"x.{c}"), F.lit(None)).alias("change")) for c in drivers])
-    pairs = rows.select("market", "price", "lead", F.inline(values))
-    both = F.col("price").isNotNull() & F.col("change").isNotNull()
-    x, y = F.when(both, F.col("price")), F.when(both, F.col("change"))
-    found = pairs.groupBy("market", "driver", "lead").agg(
-        F.count(x).alias("n"), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("r"), ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("vary"))
+
+    def together(driver: str):
+        change = F.nanvl(F.col(f"x.{driver}"), F.lit(None))
+        both = F.col("price").isNotNull() & change.isNotNull()
+        x, y = F.when(both, F.col("price")), F.when(both, change)
+        return F.struct(F.lit(driver).alias("driver"), F.count(x).alias("n"), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("r"),
+                        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("vary")).alias(driver)
+
+    # All drivers are summed up side by side, so a month is copied once for each lead and not for each driver too.
+    found = rows.groupBy("market", "lead").agg(*map(together, drivers)).select("market", "lead", F.inline(F.array(*drivers)))
     counts = (F.col("n") >= least_months) & F.col("vary")
     best = F.max(F.when(counts, F.struct(F.round(F.abs("r"), 12).alias("size"), (-F.col("lead")).alias("early"), "r", "n")))
     return found.groupBy("market", "driver").agg(best.alias("b")).select(
