@@ -126,6 +126,16 @@ def test_network_stops_when_held_back_rows_gain_no_more():
     assert short["passes"] == 7 and not short["stopped_early"]
 
 
+def test_networks_trained_together_stop_as_if_alone():
+    rng = np.random.default_rng(4)
+    series = [[np.array([float(i < n - 12), 3 * x + 100 * k, x, rng.normal()]) for i, x in enumerate(rng.normal(size=n))] for k, n in enumerate([60, 60, 48, 60, 60])]
+    settings = [([5], 0.01, 0.1), ([5], 0.05, 0.01), ([5], 0.01, 0.1), ([5, 3], 0.01, 0.1), ([5], 0.002, 0.1)]
+    together = models.early_stopped("abcde", series, *zip(*settings), most_passes=400)
+    assert len({r["passes"] for r in together}) > 2
+    for market, own, setting, report in zip("abcde", series, settings, together):
+        assert report == pytest.approx(outlook.one_network(market, own, *setting, most_passes=400), rel=1e-9)
+
+
 def test_driver_lead_is_found_and_scale_does_not_matter(spark):
     rng = np.random.default_rng(8)
     steps = rng.normal(size=70)
