@@ -100,6 +100,14 @@ def test_chosen_order_is_no_worse_than_the_last_price(spark):
         assert all(r["rmse"] <= by[market, 0, 1, 0]["rmse"] for r in own if r["chosen"])
 
 
+def test_short_series_are_judged_once_and_in_many_tasks(spark, capsys):
+    rows = [(f"m{k}", month(i), float(i % 7 + k)) for k in range(60) for i in range(20)]
+    found = outlook.tune_arima_orders(spark.createDataFrame(rows, "market string, month date, price double"), tested=1)
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert found.select(F.spark_partition_id()).distinct().count() >= 8
+
+
 def test_band_is_the_least_that_covered_the_rehearsal(spark):
     rng, rows = np.random.default_rng(3), []
     for k, market in itertools.product(range(1, 13), range(11)):
