seasonal_profile: shuffle each quote once instead of once per witness

Symptom: seasonal_profile shuffled 173 MB to profile 0.05 GB of quotes (1.33 million rows).
Evidence: every report row was copied for the three months it speaks of before the first shuffle (3.2 million rows, 140 MB), and the reconciled prices were saved halfway, so they were shuffled by market again (33 MB).
Fix: find the row scraped last among each month's own reports first, then deal only its three prices out by market; months, windows and medians reuse that layout, and the finished profile is what is saved.
Effect: at 1 GB of input CPU 1078 -> 969 s, shuffle 1.88 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 72 -> 60 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 5385 -> 5251 s, shuffle 11.95 -> 8.14 GB, spill 5.28 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 136 -> 115 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 1107 -> 1171 s, shuffle 1.88 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 74 -> 70 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -212,8 +212,8 @@ def fill_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Seasonal index of every market's price by calendar month."""
-    return quotes.seasonal_profile(cut_lineage(quotes.reconcile_prices(Tables(spark, folder).price_quotes)))
+    """Seasonal index of every market's price by calendar month, computed once and kept."""
+    return cut_lineage(quotes.seasonal_profile(quotes.reconcile_prices(Tables(spark, folder).price_quotes)))
 
 
 def repair_crop_units(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A month's price is scraped when its report appears and sometimes again, corrected, months later.  Later
 reports also print it as the price of the month or the year before.  All jobs here are aggregations over
-the key commodity, market and month, whose rows are few, so one shuffle serves each.
+the key commodity, market and month, whose rows are few, so one or two shuffles serve each.
 """
 
 from __future__ import annotations
@@ -79,12 +79,16 @@ def reconcile_prices(quotes: DataFrame, start: dt.date = SPAN_START, end: dt.dat
     the greatest witness.
     """
     rows = read_quotes(quotes).where("reason is null or reason = 'no_price'")
+    # A month has one witness of each kind: the report of its own, the next or next year's month.  So the row
+    # scraped last is found among that report's rows, and only the prices that it leaves are dealt by market.
+    printed = ("price", "prev_month_price", "prev_year_price")
+    reports = rows.groupBy(*CELL).agg(*[
+        F.max(F.when(F.col(p).isNotNull(), F.struct("scraped_at", "quote_id", p)))[p].alias(p) for p in printed])
     seen = F.array(*[F.struct(F.add_months("month", -back).alias("month"), F.lit(name).alias("witness"), F.col(price).alias("price"))
-                     for name, back, price in zip(WITNESSES, (0, 1, 12), ("price", "prev_month_price", "prev_year_price"), strict=True)])
-    each = rows.select("commodity", "market", "scraped_at", "quote_id", F.explode(seen).alias("w")).select("*", "w.*")
+                     for name, back, price in zip(WITNESSES, (0, 1, 12), printed, strict=True)])
+    each = reports.repartition("commodity", "market").select("commodity", "market", F.inline(seen))
     last = each.where(F.col("price").isNotNull() & in_span("month", start, end)).groupBy(*CELL).agg(*[
-        F.max(F.when(F.col("witness") == w, F.struct("scraped_at", "quote_id", "price"))).alias(w) for w in WITNESSES])
-    last = last.select(*CELL, *[F.col(f"{w}.price").alias(w) for w in WITNESSES])
+        F.max(F.when(F.col("witness") == w, F.struct("price"))).price.alias(w) for w in WITNESSES])  # a struct, so cells are sorted as windows need them, not hashed
     source = F.coalesce(*[F.when(F.col(w).isNotNull(), w) for w in WITNESSES])
     least = F.least(*WITNESSES)
     return last.select("*", F.coalesce(*WITNESSES).alias("price"), source.alias("source"), (100 * (F.greatest(*WITNESSES) - least) / least).alias("spread"))

@@ -77,6 +77,21 @@ def test_later_reports_stand_in_for_a_missing_price(spark):
     assert set(got) == {dt.date(2020, 5, 1), dt.date(2021, 4, 1), dt.date(2021, 5, 1), dt.date(2021, 6, 1), dt.date(2022, 5, 1)}
 
 
+def test_witnesses_of_copies_gaps_and_rows_without_crop_or_market(spark):
+    # Made up: a copied row, a later one without prices, and rows that lack their crop or market.
+    rows = [quote(1, "100", 0, before="90"), quote(1, "100", 0, before="90"), quote(2, None, 9, before="-"),
+            quote(3, "110", 9, before="0", crop=None), quote(4, "120", 5, market=None)]
+    prices = quotes.reconcile_prices(spark.createDataFrame(rows, SCHEMA))
+    got = {(r["commodity"], r["market"], r["month"].month): (r["price"], r["source"]) for r in prices.collect()}
+    assert got == {("soybean", "A", 5): (100, "own"), ("soybean", "A", 4): (90, "next_month"), (None, "A", 5): (110, "own")}
+
+
+def test_report_rows_are_not_multiplied_before_they_are_shuffled(spark):
+    prices = quotes.reconcile_prices(spark.createDataFrame(ROWS, SCHEMA))
+    plan = prices._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Generate" not in plan.rpartition("Exchange")[2]
+
+
 def test_constant_prices_have_no_season(spark):
     months = [(m, dt.date(2020 + i // 12, i % 12 + 1, 1), p) for i in range(60) for m, p in [("flat", 7.0), ("peak", 20.0 if i % 12 == 3 else 10.0)]]
     rows = spark.createDataFrame([("soybean", *r) for r in months], "commodity string, market string, month date, price double")
